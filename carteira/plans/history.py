@@ -47,6 +47,18 @@ refined AS (
    AND p.tipo = s.tipo AND p.anomesdia = s.anomesdia - 1)
 """
 
+def refined_from_sql(src: str) -> str:
+    """SELECT refining the distinct rows of relation ``src`` (raw names)."""
+    return """
+SELECT s.index_code, s.anomesdia, s.codigo AS ticker, s.acao, s.tipo,
+       s.qtde_teorica AS n_acoes_teoricas, s.part_pct, s.part_pct - p.part_pct AS diff_part_pct,
+       """ + TIER_SQL.format(p="s.part_pct") + """ AS nivel_participacao
+FROM (SELECT DISTINCT * FROM """ + src + """) s
+LEFT JOIN (SELECT DISTINCT * FROM """ + src + """) p
+  ON p.index_code = s.index_code AND p.codigo = s.codigo AND p.acao = s.acao
+ AND p.tipo = s.tipo AND p.anomesdia = s.anomesdia - 1"""
+
+
 REFINE_HISTORY_SQL = "WITH " + REFINED_CTE + """
 SELECT index_code, anomesdia, ticker, acao, tipo, n_acoes_teoricas, part_pct,
        diff_part_pct, nivel_participacao FROM refined"""
@@ -197,6 +209,119 @@ SELECT c.index_code, c.anomesdia, c.codigo, p.acao AS prev_acao, c.acao, p.tipo
 FROM snap c JOIN snap p ON p.index_code = c.index_code AND p.codigo = c.codigo
  AND p.anomesdia = c.anomesdia - 1
 WHERE c.acao <> p.acao OR c.tipo <> p.tipo"""
+MEMBERSHIP_STREAKS_SQL = """
+WITH p AS (SELECT DISTINCT index_code, codigo, anomesdia FROM constituent_rows),
+starts AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.index_code = p.index_code
+           AND q.codigo = p.codigo AND q.anomesdia = p.anomesdia - 1)),
+ends AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.index_code = p.index_code
+         AND q.codigo = p.codigo AND q.anomesdia = p.anomesdia + 1))
+SELECT s.index_code, s.codigo, s.anomesdia AS streak_start, min(e.anomesdia) AS streak_end,
+       CAST(min(e.anomesdia) - s.anomesdia + 1 AS INTEGER) AS n_days
+FROM starts s JOIN ends e ON e.index_code = s.index_code AND e.codigo = s.codigo
+ AND e.anomesdia >= s.anomesdia
+GROUP BY s.index_code, s.codigo, s.anomesdia"""
+
+SNAPSHOT_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT index_code, anomesdia FROM constituent_rows),
+n AS (SELECT a.index_code, a.anomesdia, min(b.anomesdia) AS nxt FROM d a JOIN d b
+      ON b.index_code = a.index_code AND b.anomesdia > a.anomesdia GROUP BY a.index_code, a.anomesdia)
+SELECT index_code, anomesdia + 1 AS gap_start, nxt - 1 AS gap_end,
+       CAST(nxt - anomesdia - 1 AS INTEGER) AS n_days
+FROM n WHERE nxt - anomesdia > 1"""
+
+MISSING_RUNS_SQL = """
+WITH span AS (SELECT min(anomesdia) AS lo, max(anomesdia) AS hi FROM constituent_rows),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS anomesdia FROM span),
+expected AS (SELECT r.index_code, d.anomesdia FROM index_registry r, days d
+             WHERE d.anomesdia >= r.listed_since
+               AND (r.delisted_on IS NULL OR d.anomesdia <= r.delisted_on))
+SELECT index_code, anomesdia FROM expected
+EXCEPT SELECT DISTINCT index_code, anomesdia FROM constituent_rows"""
+
+INDEX_TURNOVER_MONTHLY_SQL = """
+WITH changes AS (""" + MEMBERSHIP_CHANGES_SQL + """),
+""" + SNAPSHOT_CTE + """,
+base AS (SELECT index_code, date_trunc('month', anomesdia)::DATE AS month_start,
+                count(DISTINCT anomesdia) AS n_days, count(DISTINCT codigo) AS n_codes
+         FROM snap GROUP BY ALL),
+moves AS (SELECT index_code, date_trunc('month', anomesdia)::DATE AS month_start,
+                 count(*) FILTER (WHERE change = 'entered') AS n_entered,
+                 count(*) FILTER (WHERE change = 'exited') AS n_exited
+          FROM changes GROUP BY ALL)
+SELECT b.index_code, b.month_start, n_days, n_codes, coalesce(n_entered, 0) AS n_entered,
+       coalesce(n_exited, 0) AS n_exited
+FROM base b LEFT JOIN moves m USING (index_code, month_start)"""
+
+REGISTRY_COVERAGE_SQL = """
+WITH codes AS (SELECT index_code FROM index_registry UNION SELECT index_code FROM constituent_rows
+               UNION SELECT index_code FROM portfolio_pages)
+SELECT c.index_code,
+  c.index_code IN (SELECT index_code FROM index_registry) AS registered,
+  c.index_code IN (SELECT index_code FROM constituent_rows) AS in_store,
+  c.index_code IN (SELECT index_code FROM portfolio_pages) AS in_landing,
+  (SELECT min(anomesdia) FROM constituent_rows r WHERE r.index_code = c.index_code) AS first_day,
+  (SELECT max(anomesdia) FROM constituent_rows r WHERE r.index_code = c.index_code) AS last_day
+FROM codes c"""
+
+NEWEST_SNAPSHOT_FILES_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT n.index_code, n.anomesdia, n.source_file, n.ts AS file_modified_at,
+  (SELECT count(*) FROM files f WHERE f.index_code = n.index_code AND f.anomesdia = n.anomesdia) AS n_files,
+  (SELECT count(*) FROM snap s WHERE s.source_file = n.source_file) AS n_rows
+FROM newest n"""
+
+SUPERSEDED_FILES_SQL = "WITH " + SNAPSHOT_CTE + """,
+ranked AS (SELECT f.*, (SELECT count(*) FROM files g WHERE g.index_code = f.index_code
+             AND g.anomesdia = f.anomesdia AND (g.ts > f.ts OR (g.ts = f.ts AND g.source_file < f.source_file)))
+             + 1 AS file_rank FROM files f)
+SELECT r.index_code, r.anomesdia, r.source_file, r.ts AS file_modified_at,
+       CAST(r.file_rank AS INTEGER) AS file_rank, n.source_file AS newest_file, r.n_rows
+FROM ranked r JOIN newest n ON n.index_code = r.index_code AND n.anomesdia = r.anomesdia
+WHERE r.file_rank > 1"""
+
+RERUN_DIFFERENCES_SQL = "WITH " + SNAPSHOT_CTE + """,
+sup AS (SELECT f.source_file, n.source_file AS newest_file, f.index_code, f.anomesdia
+        FROM files f JOIN newest n ON n.index_code = f.index_code AND n.anomesdia = f.anomesdia
+        WHERE f.source_file <> n.source_file),
+d AS (SELECT DISTINCT source_file, codigo, acao, tipo, qtde_teorica, part_pct FROM constituent_rows),
+o AS (SELECT s.*, d.codigo, d.acao, d.tipo, d.qtde_teorica, d.part_pct FROM sup s JOIN d USING (source_file)),
+nw AS (SELECT s.*, d.codigo, d.acao, d.tipo, d.qtde_teorica, d.part_pct FROM sup s
+       JOIN d ON d.source_file = s.newest_file)
+SELECT o.index_code, o.anomesdia, o.source_file, o.newest_file, o.codigo, 'removed' AS change,
+       o.part_pct AS old_part_pct, NULL::DOUBLE AS new_part_pct
+FROM o WHERE NOT EXISTS (SELECT 1 FROM nw WHERE nw.source_file = o.source_file AND nw.codigo = o.codigo)
+UNION ALL
+SELECT nw.index_code, nw.anomesdia, nw.source_file, nw.newest_file, nw.codigo, 'added', NULL, nw.part_pct
+FROM nw WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.source_file = nw.source_file AND o.codigo = nw.codigo)
+UNION ALL
+SELECT o.index_code, o.anomesdia, o.source_file, o.newest_file, o.codigo, 'changed', o.part_pct, nw.part_pct
+FROM o JOIN nw ON nw.source_file = o.source_file AND nw.codigo = o.codigo
+WHERE o.acao IS DISTINCT FROM nw.acao OR o.tipo IS DISTINCT FROM nw.tipo
+   OR o.qtde_teorica IS DISTINCT FROM nw.qtde_teorica
+   OR (o.part_pct IS DISTINCT FROM nw.part_pct
+       AND NOT coalesce(isnan(o.part_pct) AND isnan(nw.part_pct), false))"""
+
+FILE_ARRIVAL_LAG_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT f.source_file, f.index_code, f.anomesdia, f.ts AS file_modified_at,
+       (epoch_us(f.ts) - epoch_us(f.anomesdia::TIMESTAMP)) / 3600000000.0 AS lag_hours,
+       f.source_file IN (SELECT source_file FROM newest) AS is_newest
+FROM files f"""
+
+DUPLICATE_RAW_ROWS_SQL = """
+SELECT *, count(*) AS n_occurrences FROM constituent_rows GROUP BY ALL HAVING count(*) > 1"""
+
+SNAPSHOT_QUALITY_FLAGS_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT n.index_code, n.anomesdia,
+  count(*) FILTER (WHERE s.codigo = '') AS n_blank_code,
+  count(*) FILTER (WHERE regexp_matches(s.codigo, '\\p{Ll}')) AS n_lower_code,
+  count(*) FILTER (WHERE s.part_pct = 0) AS n_zero_weight,
+  count(*) FILTER (WHERE s.part_pct IS NULL) AS n_null_weight,
+  count(*) FILTER (WHERE isnan(s.part_pct)) AS n_nan_weight,
+  count(*) FILTER (WHERE s.qtde_teorica = 0) AS n_zero_qty,
+  max(n.n_rows) - count(*) AS n_repeated_rows,
+  max((SELECT count(*) FROM files f WHERE f.index_code = n.index_code AND f.anomesdia = n.anomesdia)) AS n_files
+FROM newest n JOIN snap s ON s.source_file = n.source_file
+GROUP BY n.index_code, n.anomesdia"""
+
 
 # --- jobs ------------------------------------------------------------------
 
