@@ -14,7 +14,8 @@ from carteira.functions.time import month_start
 from carteira.operators.refine import SERIES
 from carteira.operators.snapshots import PARTITION
 
-_NUMBER = F.col("part_pct").isNotNull() & ~F.isnan("part_pct")
+def _number():
+    return F.col("part_pct").isNotNull() & ~F.isnan("part_pct")
 
 
 def daily_index_totals(snap: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _rank_by_weight(df: DataFrame) -> DataFrame:
 
 def top_constituents(snap: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest weights of every index and day."""
-    ranked = _rank_by_weight(snap.where(_NUMBER))
+    ranked = _rank_by_weight(snap.where(_number()))
     return ranked.where(F.col("weight_rank") <= k).select(
         *PARTITION, "weight_rank", "codigo", "acao", "part_pct")
 
@@ -50,14 +51,14 @@ def cumulative_weight_curve(snap: DataFrame) -> DataFrame:
     """Constituents ranked by weight with the running cumulative weight."""
     w = (Window.partitionBy(*PARTITION).orderBy(F.col("part_pct").desc(), F.col("codigo").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = _rank_by_weight(snap.where(_NUMBER))
+    ranked = _rank_by_weight(snap.where(_number()))
     return ranked.select(*PARTITION, "weight_rank", "codigo", "part_pct",
                          F.sum("part_pct").over(w).alias("cum_weight"))
 
 
 def concentration_by_day(snap: DataFrame, top: int = 5) -> DataFrame:
     """Herfindahl index, effective number of constituents, top-5 share."""
-    ranked = _rank_by_weight(snap.where(_NUMBER))
+    ranked = _rank_by_weight(snap.where(_number()))
     agg = ranked.groupBy(*PARTITION).agg(
         F.sum(F.pow(F.col("part_pct") / 100.0, 2)).alias("hhi"),
         F.sum(F.when(F.col("weight_rank") <= top, F.col("part_pct"))).alias("top5_share"))
@@ -108,7 +109,7 @@ def approx_weight_quantiles(refined: DataFrame, accuracy: int = 10_000) -> DataF
     """Approximate median, p90 and p99 of the day's weights (mergeable
     sketches, so the day's rows never meet in one task)."""
     q = F.percentile_approx("part_pct", [0.5, 0.9, 0.99], accuracy)
-    agg = refined.where(_NUMBER).groupBy("anomesdia").agg(
+    agg = refined.where(_number()).groupBy("anomesdia").agg(
         F.count("*").alias("n_rows"), q.alias("q"))
     return agg.select("anomesdia", "n_rows", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
@@ -123,7 +124,7 @@ def approx_distinct_codes_by_month(rows: DataFrame, rsd: float = 0.01) -> DataFr
 
 def monthly_weight_extremes(refined: DataFrame) -> DataFrame:
     """Per series and month: lowest, highest, first and last weight."""
-    df = refined.where(_NUMBER).withColumn("month_start", month_start("anomesdia"))
+    df = refined.where(_number()).withColumn("month_start", month_start("anomesdia"))
     p, d = F.col("part_pct"), F.col("anomesdia")
     agg = df.groupBy(*SERIES, "month_start").agg(
         F.min(F.struct(p, d)).alias("lo"),
