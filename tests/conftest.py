@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("carteira-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-")))
