@@ -51,6 +51,20 @@ def quantity_rebalances(snap: DataFrame) -> DataFrame:
                     .alias("ratio")))
 
 
+def rebalance_calendar(snap: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Index-days on which at least ``min_share`` of the constituents present
+    on both D-1 and D changed theoretical quantity: the index's rebalances."""
+    cur = snap.select(*PARTITION, "codigo", F.col("qtde_teorica").alias("qtde"))
+    both = cur.join(_shifted(snap, ["qtde_teorica"]), [*PARTITION, "codigo"])
+    per_day = both.groupBy(*PARTITION).agg(
+        F.count("*").alias("n_common"),
+        F.count(F.when(F.col("qtde") != F.col("prev_qtde_teorica"), 1)).alias("n_changed"))
+    share = F.col("n_changed") / F.col("n_common")
+    return (per_day.withColumn("changed_share", share)
+            .where(F.col("changed_share") >= min_share)
+            .select(*PARTITION, "n_common", "n_changed", "changed_share"))
+
+
 def series_breaks(snap: DataFrame) -> DataFrame:
     """Codes whose company name or share type changed from D-1 to D."""
     cur = snap.select(*PARTITION, "codigo", "acao", "tipo")

@@ -202,6 +202,16 @@ FROM snap c JOIN snap p ON p.index_code = c.index_code AND p.codigo = c.codigo
  AND p.anomesdia = c.anomesdia - 1
 WHERE c.qtde_teorica <> p.qtde_teorica"""
 
+REBALANCE_CALENDAR_SQL = "WITH " + SNAPSHOT_CTE + """,
+both_days AS (
+  SELECT c.index_code, c.anomesdia, count(*) AS n_common,
+         count(*) FILTER (WHERE c.qtde_teorica <> p.qtde_teorica) AS n_changed
+  FROM snap c JOIN snap p ON p.index_code = c.index_code AND p.codigo = c.codigo
+   AND p.anomesdia = c.anomesdia - 1
+  GROUP BY c.index_code, c.anomesdia)
+SELECT index_code, anomesdia, n_common, n_changed, n_changed / n_common AS changed_share
+FROM both_days WHERE n_changed / n_common >= 0.5"""
+
 SERIES_BREAKS_SQL = "WITH " + SNAPSHOT_CTE + """
 SELECT c.index_code, c.anomesdia, c.codigo, p.acao AS prev_acao, c.acao, p.tipo AS prev_tipo, c.tipo,
        CASE WHEN c.acao <> p.acao AND c.tipo <> p.tipo THEN 'both'
@@ -445,6 +455,11 @@ def quantity_rebalances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.quantity_rebalances(C.snapshots(spark, tables_dir))
 
 
+def rebalance_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index-days on which most constituents changed theoretical quantity."""
+    return M.rebalance_calendar(C.snapshots(spark, tables_dir))
+
+
 def series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-name or share-type changes from the previous calendar day."""
     return M.series_breaks(C.snapshots(spark, tables_dir))
