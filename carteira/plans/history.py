@@ -1,6 +1,6 @@
 """Jobs over the raw store's chosen snapshots and the refined history.
 
-Each job has a reference formulation in SQL (DuckDB dialect, tables as
+Each job has its result stated again in SQL (DuckDB dialect, tables as
 views under their own names) stated differently where possible: windows
 become self-joins, aggregates over chosen files become joins.
 """
@@ -14,7 +14,7 @@ from carteira.operators import refine as R
 from carteira.operators import snapshots as S
 from carteira.plans import common as C
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL (DuckDB), for cross-checks --------------------
 
 # Chosen snapshot rows: newest file per (index, day), identical rows once.
 SNAPSHOT_CTE = """
