@@ -6,9 +6,12 @@ modification time, ties to the smallest path) is that day's snapshot.
 Identical rows inside a file (replayed loads) count once.
 
 Choosing the snapshot never orders a folder's rows in one task: files are
-summarised by aggregates, the winner per (index, day) is an aggregate over
-that small file table, and rows are kept by a semi-join that adaptive query
-execution turns into a broadcast when the winner table is small.
+summarised by aggregates and the winner per (index, day) is an aggregate
+over that small file table.  Rows are then filtered by an anti-join with
+the *superseded* files only.  Most partitions hold a single file, so the
+superseded list is a few percent of the files (the reruns); adaptive
+execution broadcasts it while it is small, and the raw rows are never
+shuffled just to pick their file.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,9 +31,10 @@ def file_catalog(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"))
 
 
-def newest_files(rows: DataFrame) -> DataFrame:
+def newest_files(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Per (index_code, anomesdia): the snapshot file, its time, n_files."""
-    agg = file_catalog(rows).groupBy(*PARTITION).agg(
+    files = file_catalog(rows) if files is None else files
+    agg = files.groupBy(*PARTITION).agg(
         newest_first("file_modified_at", "source_file").alias("w"),
         F.count("*").alias("n_files"))
     return agg.select(
@@ -38,10 +42,17 @@ def newest_files(rows: DataFrame) -> DataFrame:
         F.timestamp_micros(-F.col("w.neg_us")).alias("file_modified_at"), "n_files")
 
 
+def superseded_file_names(rows: DataFrame) -> DataFrame:
+    """Files that are not their partition's newest (one row per file)."""
+    files = file_catalog(rows)
+    winners = newest_files(rows, files).select(*PARTITION, F.col("source_file").alias("_newest"))
+    return (files.join(winners, PARTITION)
+            .where(F.col("source_file") != F.col("_newest")).select("source_file"))
+
+
 def snapshot_rows(rows: DataFrame, distinct: bool = True) -> DataFrame:
     """Rows of every partition's newest file; identical rows once."""
-    chosen = newest_files(rows).select("source_file")
-    snap = rows.join(chosen, "source_file", "left_semi")
+    snap = rows.join(superseded_file_names(rows), "source_file", "left_anti")
     return snap.dropDuplicates() if distinct else snap
 
 
@@ -124,7 +135,7 @@ def duplicate_raw_rows(rows: DataFrame) -> DataFrame:
 def snapshot_quality_flags(rows: DataFrame) -> DataFrame:
     """Per partition, traces of collection failures in the chosen file."""
     chosen = newest_files(rows)
-    snap = rows.join(chosen.select("source_file"), "source_file", "left_semi")
+    snap = snapshot_rows(rows, distinct=False)
     per_row = snap.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies"))
     p = F.col("part_pct")
     flags = per_row.groupBy(*PARTITION).agg(
