@@ -3,8 +3,10 @@
 from carteira.sources.tables import read_table, table_path
 from carteira.sources.notifications import arrivals_from_notifications, trigger_job_arguments
 from carteira.sources.listing import parquet_objects, latest_file_per_partition
+from carteira.sources.raw_store import list_objects, read_raw_store
 
 __all__ = [
     "read_table", "table_path", "arrivals_from_notifications",
     "trigger_job_arguments", "parquet_objects", "latest_file_per_partition",
+    "list_objects", "read_raw_store",
 ]
