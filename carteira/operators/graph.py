@@ -30,10 +30,10 @@ def connected_codes(edges: DataFrame, max_rounds: int = 100,
                .groupBy("codigo").agg(F.min("label").alias("label")))
         if (round_no + 1) % checkpoint_every == 0:
             new = new.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "codigo")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+        settled = (new.alias("n").join(labels.alias("o"), "codigo")
+                   .where(F.col("n.label") != F.col("o.label")).isEmpty())
         labels = new
-        if changed == 0:
+        if settled:
             return labels.withColumnRenamed("label", "group_id")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
