@@ -134,3 +134,35 @@ def test_forecast_beats_last_value_baseline(spark, data_root):
     assert m.n == fc.count() and m.n > 0
     assert m.model <= 1.05 * m.base
     assert fc.agg(F.min("anomesdia")).first()[0].month == 11
+
+
+def test_tier_change_model_ranks_held_out_changes(spark, data_root):
+    from carteira.operators.models import tier_change_holdout_auc
+    refined = history.refine_history(spark, os.path.join(data_root, "sf0.01"))
+    assert tier_change_holdout_auc(refined) > 0.75
+
+
+def test_anomalies_flag_planted_jump_collapse_and_failures(spark):
+    from datetime import date, timedelta
+    from carteira.operators.models import weight_anomalies
+    from carteira.schemas import REFINED
+    start = date(2024, 1, 1)
+    # a made-up steady series with small daily moves, then planted anomalies
+    weights = [2.0 + 0.01 * ((i * 7) % 5 - 2) for i in range(40)]
+    weights[30] = 4.5            # sudden jump
+    weights[31] = 2.0
+    weights[35] = 0.2            # collapse
+    weights[36] = 2.0
+    weights[38] = 0.0            # the collector's zero
+    rows, prev = [], None
+    for i, w in enumerate(weights):
+        diff = None if prev is None else w - prev
+        rows.append(("I1", start + timedelta(days=i), "T1", "CO", "ON", 1, w, diff,
+                     "grande" if w > 1 else ("media" if w > 0.1 else "pequena")))
+        prev = w
+    flagged = {r.anomesdia: r.reason for r in
+               weight_anomalies(spark.createDataFrame(rows, REFINED)).collect()}
+    assert flagged[start + timedelta(days=30)] == "jump"
+    assert flagged[start + timedelta(days=35)] in ("jump", "collapse")
+    assert flagged[start + timedelta(days=38)] == "zero_weight"
+    assert not any(d < start + timedelta(days=30) for d in flagged)
