@@ -83,6 +83,16 @@ def company_weights(snap: DataFrame) -> DataFrame:
         F.sum("qtde_teorica").alias("company_qty"))
 
 
+def tier_migration_matrix(transitions: DataFrame) -> DataFrame:
+    """Monthly counts of tier moves (prev_tier -> tier) across all indexes,
+    with the mean weight before and after."""
+    return transitions.groupBy(month_start("anomesdia").alias("month_start"),
+                               "prev_tier", "tier").agg(
+        F.count("*").alias("n_moves"),
+        F.avg("prev_part_pct").alias("mean_prev_part_pct"),
+        F.avg("part_pct").alias("mean_part_pct"))
+
+
 def tier_counts_by_day(refined: DataFrame) -> DataFrame:
     """Rows and weight per index, day and tier (NULL tier included)."""
     return refined.groupBy(*PARTITION, "nivel_participacao").agg(

@@ -140,6 +140,11 @@ FROM tiers c JOIN tiers p ON p.index_code = c.index_code AND p.ticker = c.ticker
  AND p.acao = c.acao AND p.tipo = c.tipo AND p.anomesdia = c.anomesdia - 1
 WHERE p.nivel_participacao IS DISTINCT FROM c.nivel_participacao"""
 
+TIER_MIGRATION_MATRIX_SQL = """
+SELECT date_trunc('month', anomesdia)::DATE AS month_start, prev_tier, tier, count(*) AS n_moves,
+       avg(prev_part_pct) AS mean_prev_part_pct, avg(part_pct) AS mean_part_pct
+FROM (""" + TIER_TRANSITIONS_SQL + """) t GROUP BY ALL"""
+
 WEEKLY_WEIGHT_CHANGE_SQL = "WITH " + REFINED_CTE + """
 SELECT c.index_code, c.anomesdia, c.ticker, c.part_pct, c.part_pct - p.part_pct AS week_diff
 FROM refined c LEFT JOIN refined p ON p.index_code = c.index_code AND p.ticker = c.ticker
@@ -402,6 +407,11 @@ def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.tier_transitions(C.refined(spark, tables_dir))
 
 
+def tier_migration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts of constituents moving between weight tiers."""
+    return X.tier_migration_matrix(R.tier_transitions(C.refined(spark, tables_dir)))
+
+
 def weekly_weight_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight change against the same series seven calendar days earlier."""
     return R.weekly_weight_change(C.refined(spark, tables_dir))
