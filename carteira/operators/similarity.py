@@ -14,7 +14,14 @@ are split:
   the hot-only similarity of a pair is then the product of their
   normalised weights, largest for that code's leader.
 
-Every candidate pair is scored exactly over all codes, cold and hot.
+Every candidate pair is scored exactly over all codes, cold and hot.  The
+best score found so far, L, then bounds what a missed partner could reach:
+listing an index's codes rarest first, a partner sharing none of the
+shortest prefix whose remaining weight has norm at most L + ``slack`` can
+score at most that norm.  Joining only those prefix codes (prefix
+filtering) adds every partner that could still win, so the answer is
+within ``slack`` of the best for any number of widely held codes, while
+pairs are emitted only where exactness needs them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -31,7 +38,30 @@ def unit_vectors(snap: DataFrame) -> DataFrame:
         F.when(F.col("norm") > 0, F.col("part_pct") / F.col("norm")).otherwise(0.0).alias("w"))
 
 
-def nearest_neighbours(snap: DataFrame, max_holders: int = 256, leaders: int = 2) -> DataFrame:
+def _score(pairs: DataFrame, vec: DataFrame) -> DataFrame:
+    """Exact cosine of every (i, j) pair over all shared codes."""
+    vi = vec.select(F.col("index_code").alias("i"), "codigo", F.col("w").alias("wi"))
+    vj = vec.select(F.col("index_code").alias("j"), "codigo", F.col("w").alias("wj"))
+    return (pairs.join(vi, "i").join(vj, ["j", "codigo"])
+            .groupBy("i", "j").agg(F.sum(F.col("wi") * F.col("wj")).alias("similarity")))
+
+
+def _prefix_pairs(vec: DataFrame, holders: DataFrame, bound: DataFrame,
+                  slack: float) -> DataFrame:
+    """Pairs sharing a code of i's rarest-first prefix, the prefix ending
+    where the rest of i's vector has norm at most bound + slack."""
+    order = Window.partitionBy("index_code").orderBy(F.col("n_holders"), F.col("codigo"))
+    rest = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ranked = (vec.join(holders, "codigo").join(bound, "index_code", "left")
+              .withColumn("_rest_norm", F.sqrt(F.sum(F.col("w") ** 2).over(rest))))
+    prefix = ranked.where(F.col("_rest_norm") > F.coalesce("bound", F.lit(0.0)) + slack)
+    other = vec.select(F.col("index_code").alias("j"), "codigo")
+    return (prefix.select(F.col("index_code").alias("i"), "codigo").join(other, "codigo")
+            .where(F.col("i") != F.col("j")).select("i", "j"))
+
+
+def nearest_neighbours(snap: DataFrame, max_holders: int = 256, leaders: int = 2,
+                       slack: float = 0.005) -> DataFrame:
     """Per index: the most similar other index and the cosine."""
     vec = unit_vectors(snap).checkpoint()
     holders = vec.groupBy("codigo").agg(F.count("*").alias("n_holders"))
@@ -50,12 +80,11 @@ def nearest_neighbours(snap: DataFrame, max_holders: int = 256, leaders: int = 2
     hot_pairs = (hot.select(F.col("index_code").alias("i"), "codigo")
                  .join(hot_leaders, "codigo").where(F.col("i") != F.col("j")).select("i", "j"))
     candidates = cold_pairs.unionByName(hot_pairs).distinct()
-
-    # Exact cosine of every candidate pair over all shared codes.
-    vi = vec.select(F.col("index_code").alias("i"), "codigo", F.col("w").alias("wi"))
-    vj = vec.select(F.col("index_code").alias("j"), "codigo", F.col("w").alias("wj"))
-    scored = (candidates.join(vi, "i").join(vj, ["j", "codigo"])
-              .groupBy("i", "j").agg(F.sum(F.col("wi") * F.col("wj")).alias("similarity")))
+    first_scores = _score(candidates, vec).checkpoint()
+    bound = first_scores.groupBy(F.col("i").alias("index_code")).agg(
+        F.max("similarity").alias("bound"))
+    more = _prefix_pairs(vec, holders, bound, slack).join(candidates, ["i", "j"], "left_anti")
+    scored = first_scores.unionByName(_score(more.distinct(), vec))
     best = scored.groupBy("i").agg(
         F.max(F.struct("similarity", F.col("j").alias("j"))).alias("b"))
 

@@ -107,6 +107,15 @@ def test_nearest_index_matches_brute_force(spark, data_root):
     assert set(got) == set(best)
     for i, (j, s) in got.items():
         assert abs(s - sim[(i, j)]) < 1e-6 and s >= best[i] - 0.01
+    # With every code treated as widely held, prefix filtering must still
+    # find a partner within the slack of the best.
+    from carteira.operators.similarity import nearest_neighbours
+    from carteira.plans import common as C
+    rows = C.rows(spark, sf)
+    last = rows.agg(F.max("anomesdia")).first()[0]
+    snap = C.snapshots(spark, sf).where(F.col("anomesdia") == last)
+    for i, j, s in [tuple(r) for r in nearest_neighbours(snap, max_holders=1).collect()]:
+        assert abs(s - sim[(i, j)]) < 1e-6 and s >= best[i] - 0.01
 
 
 def test_company_groups_law(spark, tiny):
