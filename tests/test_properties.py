@@ -175,3 +175,26 @@ def test_anomalies_flag_planted_jump_collapse_and_failures(spark):
     assert flagged[start + timedelta(days=35)] in ("jump", "collapse")
     assert flagged[start + timedelta(days=38)] == "zero_weight"
     assert not any(d < start + timedelta(days=30) for d in flagged)
+
+
+def test_per_file_refinement_agrees_with_full_refinement(spark, data_root):
+    from carteira.operators.arrivals import arrival_files, refine_arrivals
+    from carteira.operators.snapshots import newest_files
+    sf = os.path.join(data_root, "sf0.01")
+    rows = read_table(spark, sf, "constituent_rows")
+    events = read_table(spark, sf, "arrival_events")
+    objects = read_table(spark, sf, "raw_objects")
+    newest = newest_files(rows).select("index_code", "anomesdia", "source_file")
+    files = arrival_files(events, objects, rows)
+    cur_newest = files.join(newest.select(F.col("source_file").alias("arrival_file"),
+                                          "index_code", "anomesdia"), ["arrival_file", "anomesdia"])
+    both_newest = cur_newest.join(
+        newest.select(F.col("source_file").alias("previous_file")), "previous_file", "left_semi")
+    per_file = (refine_arrivals(both_newest.select("arrival_file", "anomesdia", "previous_file"),
+                                rows)
+                .join(both_newest.select("arrival_file", "anomesdia"),
+                      ["arrival_file", "anomesdia"], "left_semi").drop("arrival_file"))
+    full = history.refine_history(spark, sf).join(
+        both_newest.select("index_code", "anomesdia"), ["index_code", "anomesdia"], "left_semi")
+    assert both_newest.count() > 100
+    assert rows_of(per_file.select(*full.columns)) == rows_of(full)
