@@ -35,3 +35,17 @@ def test_series_window_shares_the_dedupe_shuffle(spark, tiny):
 def test_page_parsing_stays_in_the_jvm(spark, tiny):
     plan = plan_text(landing.ingest_run_report(spark, tiny))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_code_aggregates_combine_before_the_shuffle(spark, tiny):
+    # one code sits in almost every index: its per-day totals must be
+    # pre-aggregated in every task before rows meet by code
+    plan = history.cross_index_presence(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_sum(part_pct" in plan and "partial_max(part_pct" in plan
+
+
+def test_keep_first_is_an_aggregate_not_a_window(spark, tiny):
+    from carteira.operators.ingest import ingest_records
+    from carteira.sources.tables import read_table
+    plan = plan_text(ingest_records(read_table(spark, tiny, "portfolio_pages")))
+    assert "row_number" not in plan and "partial_min(struct(page_number" in plan
