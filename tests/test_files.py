@@ -90,3 +90,12 @@ def test_pair_previous_day(spark):
     got2 = {(r.event_seq, r.record_pos): r.previous_file
             for r in pair_previous_day(days, objs2).collect()}
     assert got2[(0, 0)] is None
+
+
+def test_first_only_keeps_one_record_per_notification(spark):
+    got = arrivals_from_notifications(events(spark, PAYLOADS), first_only=True)
+    per_event = {}
+    for r in got.collect():
+        per_event.setdefault(r.event_seq, []).append(r.record_pos)
+    assert per_event[3] == [0]
+    assert per_event[4] == [None]

@@ -97,3 +97,12 @@ def test_any_gap_delta_bridges_gaps(spark):
     prev, diff = got[("AAAA3", "2024-03-04")]
     assert prev == D("2024-03-01") and round(diff, 9) == -0.1
     assert got[("BBBB4", "2024-03-01")] == (D("2024-02-28"), 1.0 - 0.1)
+
+
+def test_union_without_previous_snapshot(spark):
+    from carteira.operators.refine import union_snapshots
+    cur = spark.createDataFrame(HISTORY[:2], CONSTITUENT_ROWS)
+    assert union_snapshots(cur) is cur
+    empty = cur.limit(0)
+    assert union_snapshots(cur, empty).count() == 2
+    assert union_snapshots(cur, cur).count() == 4
