@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from carteira.operators.refine import refine_history
 from carteira.schemas import CONSTITUENT_ROWS, REFINED, RAW_COLUMNS, REFINED_COLUMNS
-from carteira.sinks.parquet import write_by_batch
+from carteira.sinks.parquet import by_folders, write_by_batch
 from carteira.streaming.runner import landed_stream, run_available
 
 
@@ -39,7 +39,7 @@ def refine_batch(batch: DataFrame, batch_id: int, seen: str, refined: str) -> No
     seen_schema = T.StructType([*CONSTITUENT_ROWS.fields, T.StructField("batch", T.IntegerType())])
     rows = _read_days(spark, seen, seen_schema, needed).select(*RAW_COLUMNS)
     out = refine_history(rows).join(recompute, "anomesdia", "left_semi")
-    (out.repartition("anomesdia").write.mode("overwrite")
+    (by_folders(out, "anomesdia").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("anomesdia").parquet(refined))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from carteira.schemas import CONSTITUENT_ROWS
+from carteira.sinks.parquet import by_folders
 from carteira.streaming.runner import landed_stream, run_available
 
 # The stateful step's function travels to the Python workers by value, so
@@ -118,7 +119,7 @@ def merge_totals(batch: DataFrame, batch_id: int, table: str) -> None:
             raise
         merged = updates
     merged = merged.checkpoint()
-    (merged.repartition("anomesdia").write.mode("overwrite")
+    (by_folders(merged, "anomesdia").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("anomesdia").parquet(table))
 
 
