@@ -68,9 +68,14 @@ def concentration_by_day(snap: DataFrame, top: int = 5) -> DataFrame:
 
 
 def cross_index_presence(snap: DataFrame) -> DataFrame:
-    """Per code and day: indexes holding it, their weight sum and maximum."""
+    """Per code and day: indexes holding it, their weight sum and maximum.
+
+    A snapshot holds each code once (rows sharing a code and a file are
+    copies, removed by the snapshot), so counting rows counts indexes
+    without a distinct-count's extra shuffle.
+    """
     return snap.groupBy("codigo", "anomesdia").agg(
-        F.count_distinct("index_code").alias("n_indexes"),
+        F.count("*").alias("n_indexes"),
         F.sum("part_pct").alias("weight_sum"),
         F.max("part_pct").alias("max_weight"))
 
