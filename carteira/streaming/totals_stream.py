@@ -33,6 +33,7 @@ _TOTALS_OUT = T.StructType([
     T.StructField("anomesdia", T.DateType()),
     T.StructField("n_constituents", T.LongType()),
     T.StructField("weight_sum", T.DoubleType()),
+    T.StructField("weight_is_null", T.BooleanType()),
     T.StructField("weight_is_nan", T.BooleanType()),
     T.StructField("qty_sum", T.LongType()),
     T.StructField("n_zero_weight", T.LongType()),
@@ -98,7 +99,7 @@ def _update_totals(key, batches, state):
     if changed:
         yield pd.DataFrame([{
             "index_code": key[0], "anomesdia": key[1], "n_constituents": n,
-            "weight_sum": wsum if n_w > 0 else None, "weight_is_nan": bool(w_nan),
+            "weight_sum": wsum, "weight_is_null": n_w == 0, "weight_is_nan": bool(w_nan),
             "qty_sum": qty, "n_zero_weight": n_zero,
         }])
 
@@ -135,7 +136,8 @@ def daily_totals_stream(spark: SparkSession, landing: str, table: str, checkpoin
         _update_totals, _TOTALS_OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
     totals = raw.select(
         "index_code", "anomesdia", "n_constituents",
-        F.when(F.col("weight_is_nan"), F.lit(float("nan"))).otherwise(F.col("weight_sum"))
+        F.when(F.col("weight_is_null"), F.lit(None).cast("double"))
+        .when(F.col("weight_is_nan"), F.lit(float("nan"))).otherwise(F.col("weight_sum"))
         .alias("weight_sum"), "qty_sum", "n_zero_weight")
     writer = totals.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: merge_totals(df, bid, table))
