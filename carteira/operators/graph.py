@@ -1,48 +1,86 @@
-"""Issuer groups: connected components of the code-name graph.
-
-Codes and company names are nodes; a raw row links its code and its name.
-Renames (a code under a new name, a name under a new code) chain codes
-together transitively.  Components are found by min-label propagation on
-the bipartite edge list: each round a name takes the smallest label of its
-codes and a code the smallest label of its names, until nothing changes.
-Each round is a pair of joins and aggregates; lineage is cut with reliable
-checkpoints so long chains do not grow the plan.
+"""Connected components, and the issuer groups built on them.
+
+Components are found by star contraction: every node hands its neighbours the
+smallest node it knows, first upwards (large star), then downwards (small
+star), until each component is a star around its smallest node.  The number
+of passes grows with the logarithm of the longest chain.  Hot nodes only ever
+meet a minimum, which is combined before the shuffle, and a join that adaptive
+execution can split.  Every pass ends in a reliable checkpoint.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _stars(edges: DataFrame, upwards: bool) -> DataFrame:
+    """One contraction step over edges with ``src`` > ``dst``."""
+    if upwards:
+        around = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    else:
+        around = edges
+    least = around.groupBy("src").agg(F.min("dst").alias("least"))
+    linked = around.join(least, "src").withColumn("least", F.least("least", "src"))
+    if upwards:
+        return (linked.where(F.col("dst") > F.col("src"))
+                .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+    inner = linked.where(F.col("dst") > F.col("least")).select(
+        F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return inner.unionByName(
+        least.select("src", F.col("least").alias("dst"))).distinct()
+
+
+def _signature(edges: DataFrame):
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(src, dst))")).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node of the undirected ``edges`` (src, dst).
+
+    ``component`` is the smallest node that can be reached.  Nodes may be of
+    any ordered type.  Repeated links, links in both directions and links of a
+    node to itself are fine; a link with a null end is ignored.
+    """
+    edges = edges.where("src is not null and dst is not null")
+    alone = edges.where("src = dst").select(F.col("src").alias("node"))
+    edges = (edges.where("src <> dst")
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    before = _signature(edges)
+    while True:
+        edges = _stars(_stars(edges, True), False).checkpoint()
+        after = _signature(edges)
+        if after == before:
+            break
+        before = after
+    stars = edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    nodes = stars.unionByName(stars.select(F.col("component").alias("node"), "component"))
+    return (nodes.unionByName(alone.select("node", F.col("node").alias("component")))
+            .groupBy("node").agg(F.min("component").alias("component")))
+
+
 def code_name_edges(rows: DataFrame) -> DataFrame:
     """Distinct (codigo, acao) links; blank codes are left out."""
     return rows.where(F.col("codigo") != "").select("codigo", "acao").distinct()
 
 
-def connected_codes(edges: DataFrame, max_rounds: int = 100,
-                    checkpoint_every: int = 1) -> DataFrame:
-    """(codigo, group_id): the smallest code of each code's component."""
-    edges = edges.checkpoint()
-    labels = edges.select("codigo").distinct().withColumn("label", F.col("codigo"))
-    for round_no in range(max_rounds):
-        name_labels = (edges.join(labels, "codigo")
-                       .groupBy("acao").agg(F.min("label").alias("label")))
-        new = (edges.join(name_labels, "acao")
-               .groupBy("codigo").agg(F.min("label").alias("label")))
-        if (round_no + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        settled = (new.alias("n").join(labels.alias("o"), "codigo")
-                   .where(F.col("n.label") != F.col("o.label")).isEmpty())
-        labels = new
-        if settled:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
-def company_groups(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_codes(edges: DataFrame) -> DataFrame:
+    """(codigo, group_id): the smallest code of each code's component.
+
+    Codes and names share one graph; the prefixes keep them apart and sort
+    every code before every name.
+    """
+    links = edges.select(F.concat(F.lit("0"), "codigo").alias("src"),
+                         F.concat(F.lit("1"), "acao").alias("dst"))
+    return (connected_components(links).where(F.col("node").startswith("0"))
+            .select(F.expr("substring(node, 2)").alias("codigo"),
+                    F.expr("substring(component, 2)").alias("group_id")))
+
+
+def company_groups(rows: DataFrame) -> DataFrame:
     """One row per non-blank code: group_id, n_codes and n_names of its
     component."""
-    edges = code_name_edges(rows)
-    groups = connected_codes(edges, max_rounds)
+    edges = code_name_edges(rows).checkpoint()
+    groups = connected_codes(edges).checkpoint()
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("n_codes"))
     names = (edges.join(groups, "codigo").select("group_id", "acao").distinct()
              .groupBy("group_id").agg(F.count("*").alias("n_names")))
