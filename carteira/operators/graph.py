@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any ordered type.  Repeated links, links in both directions and links of a
     node to itself are fine; a link with a null end is ignored.
     """
-    edges = edges.where("src is not null and dst is not null")
+    edges = edges.select("src", "dst").where("src is not null and dst is not null").checkpoint()
     alone = edges.where("src = dst").select(F.col("src").alias("node"))
     edges = (edges.where("src <> dst")
              .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
