@@ -85,7 +85,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, epochs: i
                          "toxic int, features binary", work).collect()
     rows = [(found := np.frombuffer(f, dtype=np.int32), np.ones(len(found)), np.array([float(toxic)]))
             for toxic, f in sample]
-    weights = FtrlRegression(FEATURES, 1, alpha=2.0, l1=6.0, l2=0.1).fit(rows, epochs, seed).weights[:, 0]
+    weights = FtrlRegression(FEATURES, 1, alpha=1.0, l1=6.0, l2=0.1).fit(rows, epochs, seed).weights[:, 0]
     index = np.flatnonzero(weights)
     return ToxicityModel(index, weights[index], float(np.log(fractions[0] / fractions[1])))
 
