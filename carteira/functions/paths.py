@@ -14,10 +14,11 @@ def _col(c) -> Column:
 def percent_decode(c) -> Column:
     """Expand %XX escapes as UTF-8, leaving '+' a plus.
 
-    A malformed escape keeps the text as sent.
+    A '%' that begins no escape stays as sent; bytes that form no character
+    become U+FFFD.
     """
-    decoded = F.try_url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, _col(c))
+    literal = F.regexp_replace(_col(c), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2B")))
 
 
 def day_text_in_path(c) -> Column:

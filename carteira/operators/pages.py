@@ -14,12 +14,14 @@ any size is spread over the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.functions.json import is_json_object, number_text
 from carteira.schemas import API_FIELDS, PAGE_BODY
 
 # A JSON number, as the JSON grammar defines it.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# An API field whose value is a bare number; quoting it keeps the literal
-# text ("12.0", "1e2") instead of a re-rendered double.
+# An API field whose value is a bare number; quoting it keeps the literal text,
+# and the mark tells it from text the API sent.
+_NUMBER_MARK = "\x01"
 _NUMERIC_FIELD = (r'("(?:' + "|".join(API_FIELDS) + r')"\s*:\s*)(' + _JSON_NUMBER
                   + r')(?=\s*[,}\]])')
 
@@ -32,11 +34,17 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_body(body: str = "body"):
-    """(is_object, results) of a page body; results keep numbers as text."""
-    is_object = F.json_object_keys(F.col(body)).isNotNull()
-    quoted = F.regexp_replace(F.col(body), _NUMERIC_FIELD, '$1"$2"')
+    """(is_object, results) of a page body; results hold numbers as text (see
+    :func:`carteira.functions.json.number_text`)."""
+    is_object = is_json_object(body)
+    quoted = F.regexp_replace(F.col(body), _NUMERIC_FIELD, r'$1"\\u0001$2"')
     results = F.when(is_object, F.from_json(quoted, PAGE_BODY)["results"])
-    return is_object, results
+
+    def as_sent(text):
+        return F.when(text.startswith(_NUMBER_MARK), number_text(F.substring(text, 2, 1 << 30))).otherwise(text)
+
+    return is_object, F.transform(results, lambda item: F.when(item.isNotNull(), F.struct(
+        *[as_sent(item[f]).alias(f) for f in API_FIELDS])))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

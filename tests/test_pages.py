@@ -59,10 +59,10 @@ def test_leading_pages(spark):
     }
 
 
-def test_flatten_keeps_literal_text(spark):
+def test_flatten_renders_numbers_and_keeps_text(spark):
     flat = {(r.run_id, r.page_number, r.position): (r.cod, r.theoricalQty, r.part)
             for r in flatten_pages(sample_pages(spark)).collect()}
-    assert flat[("r4", 1, 0)] == ("A", "12.0", "1e2")
+    assert flat[("r4", 1, 0)] == ("A", "12.0", "100.0")
     assert flat[("r1", 2, 0)] == (" A ", "1.000", "1,5")
     assert flat[("r1", 2, 1)][0] is None
     assert ("r1", 4, 0) not in flat and ("r3", 3, 0) not in flat
