@@ -44,7 +44,7 @@ def refine_batch(batch: DataFrame, batch_id: int, seen: str, refined: str) -> No
 
 
 def refine_on_arrival(spark: SparkSession, landing: str, work: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Run the incremental refinement over everything landed in ``landing``
     (raw rows as Parquet files) and return the refined table."""
     seen, refined = f"{work}/seen", f"{work}/refined"

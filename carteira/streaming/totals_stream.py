@@ -125,7 +125,7 @@ def merge_totals(batch: DataFrame, batch_id: int, table: str) -> None:
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Keep daily totals over everything landed; returns the totals table."""
     rows = landed_stream(spark, landing, CONSTITUENT_ROWS, max_files_per_trigger).select(
         "index_code", "anomesdia", "source_file", "codigo", "part_pct", "qtde_teorica",
