@@ -23,8 +23,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run below the shared root."""
     return f"{shared_root(spark)}/carteira/{purpose}-{uuid.uuid4().hex}"
-
-
-def fixed_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder below the shared root, reused across runs."""
-    return f"{shared_root(spark)}/carteira/{name}"
