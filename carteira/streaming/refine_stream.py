@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carteira.functions.time import on_days
 from carteira.operators.refine import refine_history
 from carteira.schemas import CONSTITUENT_ROWS, REFINED, RAW_COLUMNS, REFINED_COLUMNS
-from carteira.sinks.parquet import by_folders, write_by_batch
+from carteira.sinks.parquet import by_size, write_by_batch
 from carteira.streaming.runner import landed_stream, run_available
 
 
 def _read_days(spark: SparkSession, folder: str, schema, days: DataFrame) -> DataFrame:
     stored = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    return stored.join(days, "anomesdia", "left_semi")
+    return on_days(stored, days)
 
 
 def refine_batch(batch: DataFrame, batch_id: int, seen: str, refined: str) -> None:
@@ -38,8 +39,8 @@ def refine_batch(batch: DataFrame, batch_id: int, seen: str, refined: str) -> No
         recompute.select(F.date_sub("anomesdia", 1).alias("anomesdia"))).distinct()
     seen_schema = T.StructType([*CONSTITUENT_ROWS.fields, T.StructField("batch", T.IntegerType())])
     rows = _read_days(spark, seen, seen_schema, needed).select(*RAW_COLUMNS)
-    out = refine_history(rows).join(recompute, "anomesdia", "left_semi")
-    (by_folders(out, "anomesdia").write.mode("overwrite")
+    out = on_days(refine_history(rows), recompute)
+    (by_size(out, "anomesdia").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("anomesdia").parquet(refined))
 
 

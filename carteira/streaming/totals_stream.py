@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from carteira.functions.time import on_days
 from carteira.schemas import CONSTITUENT_ROWS
-from carteira.sinks.parquet import by_folders
+from carteira.sinks.parquet import by_size
 from carteira.streaming.runner import landed_stream, run_available
 
 # The stateful step's function travels to the Python workers by value, so
@@ -110,8 +111,7 @@ def merge_totals(batch: DataFrame, batch_id: int, table: str) -> None:
     updates = batch.dropDuplicates(["index_code", "anomesdia"]).checkpoint()
     days = updates.select("anomesdia").distinct()
     try:
-        current = (spark.read.schema(TOTALS).option("basePath", table).parquet(table)
-                   .join(days, "anomesdia", "left_semi")
+        current = (on_days(spark.read.schema(TOTALS).option("basePath", table).parquet(table), days)
                    .join(updates.select("index_code", "anomesdia"),
                          ["index_code", "anomesdia"], "left_anti"))
         merged = current.unionByName(updates)
@@ -120,7 +120,7 @@ def merge_totals(batch: DataFrame, batch_id: int, table: str) -> None:
             raise
         merged = updates
     merged = merged.checkpoint()
-    (by_folders(merged, "anomesdia").write.mode("overwrite")
+    (by_size(merged, "anomesdia").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("anomesdia").parquet(table))
 
 

@@ -87,3 +87,38 @@ def test_each_arrival_once_with_dead_letters(spark):
     assert got == {"s3://b/raw/a.parquet": 1, "s3://b/raw/b=1.parquet": 5}
     dead_rows = spark.read.parquet(dead).collect()
     assert [r.event_seq for r in dead_rows] == [3]
+
+
+def test_runs_that_land_weeks_late_are_ingested(spark):
+    import datetime as dt
+
+    from carteira.operators.ingest import ingest_records
+    from carteira.schemas import PORTFOLIO_PAGES
+    from carteira.streaming.ingest_stream import ingest_pages_stream
+    from carteira.workspace import new_work_dir
+
+    def run(day):
+        when = dt.datetime(2024, 12, day, 3)
+        return [(f"run-{day}", "AAAAAA", when.date(), page, 200, when,
+                 '{"results": [%s]}' % ('{"cod": "A%d", "part": "1,5"}' % day if page == 1 else ""))
+                for page in (1, 2)]
+
+    work = new_work_dir(spark, "late-run")
+    for day in (20, 1):
+        pages = spark.createDataFrame(run(day), PORTFOLIO_PAGES)
+        pages.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        got = ingest_pages_stream(spark, f"{work}/landing", f"{work}/raw", f"{work}/checkpoint")
+    both = spark.createDataFrame(run(20) + run(1), PORTFOLIO_PAGES)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ingest_records(both).collect()))
+
+
+def test_only_the_days_asked_for_are_opened(spark):
+    from carteira.functions.time import on_days
+    from carteira.workspace import new_work_dir
+
+    folder = new_work_dir(spark, "days")
+    days = spark.sql("SELECT explode(sequence(DATE '2024-01-01', DATE '2024-02-10')) AS anomesdia, 1 AS n")
+    days.write.partitionBy("anomesdia").parquet(folder)
+    some = on_days(spark.read.parquet(folder), days.where("anomesdia < '2024-01-04'"))
+    assert len(some.inputFiles()) > 3 and some.selectExpr("input_file_name()").distinct().count() == 3
+    assert "PartitionFilters: [anomesdia" in some._jdf.queryExecution().toString()
