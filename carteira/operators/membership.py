@@ -156,3 +156,29 @@ def registry_coverage(registry: DataFrame, rows: DataFrame, pages: DataFrame) ->
         "index_code",
         *[F.coalesce(c, F.lit(False)).alias(c) for c in ("registered", "in_store", "in_landing")],
         "first_day", "last_day")
+
+
+def constituent_versions(refined: DataFrame) -> DataFrame:
+    """Periods in which a constituent's name, type and quantity stayed the same.
+
+    Successive means successive snapshot days of the index: days without a
+    snapshot end nothing, an absence or a change does.  ``valid_to`` is NULL
+    for versions that hold on the index's last snapshot day.
+    """
+    values = ["acao", "tipo", "n_acoes_teoricas"]
+    by_index = Window.partitionBy("index_code")
+    days = (refined.select("index_code", "anomesdia").distinct()
+            .withColumn("day_no", F.row_number().over(by_index.orderBy("anomesdia")))
+            .withColumn("last_no", F.count("*").over(by_index)))
+    series = Window.partitionBy("index_code", "ticker").orderBy("day_no")
+    same = F.lag("day_no").over(series) == F.col("day_no") - 1
+    for name in values:
+        same = same & F.lag(name).over(series).eqNullSafe(F.col(name))
+    rows = (refined.select("index_code", "anomesdia", "ticker", *values).join(days, ["index_code", "anomesdia"])
+            .withColumn("starts", (~F.coalesce(same, F.lit(False))).cast("int"))
+            .withColumn("version", F.sum("starts").over(series)))
+    return (rows.groupBy("index_code", "ticker", "version", *values)
+            .agg(F.min("anomesdia").alias("valid_from"), F.max("anomesdia").alias("last_day"),
+                 F.max(F.col("day_no") == F.col("last_no")).alias("current"))
+            .select("index_code", "ticker", *values, "valid_from",
+                    F.when(~F.col("current"), F.col("last_day")).alias("valid_to")))

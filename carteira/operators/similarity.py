@@ -1,27 +1,20 @@
 """Nearest index by composition: cosine similarity of weight vectors.
 
 Each index on a day is a sparse vector from code to weight.  The dot
-product of two indexes is a sum over their shared codes, computed as a
-join on the code.  A code held by many indexes (one code sits in almost
-every index) would make that join emit every pair of its holders, so codes
-are split:
+product of two indexes is a sum over their shared codes, but joining all
+holders of a code would emit every pair of them, and one code sits in almost
+every index.  Pairs are therefore found in two steps, the same for all codes:
 
-* cold codes, held by at most ``max_holders`` indexes, go through the join;
-  each emits at most ``max_holders``² pairs;
-* hot codes contribute through per-index vectors over the few hot codes.
-  Candidate partners from hot codes are the leaders (largest normalised
-  weight) of each hot code; with a single hot code this is exact, since
-  the hot-only similarity of a pair is then the product of their
-  normalised weights, largest for that code's leader.
+* every index is paired with the leaders (largest normalised weight) of each of
+  its codes, and these pairs are scored exactly over all codes;
+* the best score found so far, L, bounds what a missed partner could reach:
+  listing an index's codes rarest first, a partner sharing none of the shortest
+  prefix whose remaining weight has norm at most L + ``slack`` can score at most
+  that norm.  Joining only those prefix codes (prefix filtering) adds every
+  partner that could still win.
 
-Every candidate pair is scored exactly over all codes, cold and hot.  The
-best score found so far, L, then bounds what a missed partner could reach:
-listing an index's codes rarest first, a partner sharing none of the
-shortest prefix whose remaining weight has norm at most L + ``slack`` can
-score at most that norm.  Joining only those prefix codes (prefix
-filtering) adds every partner that could still win, so the answer is
-within ``slack`` of the best for any number of widely held codes, while
-pairs are emitted only where exactness needs them.
+The answer is within ``slack`` of the best for any number of widely held codes,
+while pairs are emitted only where exactness needs them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -60,26 +53,15 @@ def _prefix_pairs(vec: DataFrame, holders: DataFrame, bound: DataFrame,
             .where(F.col("i") != F.col("j")).select("i", "j"))
 
 
-def nearest_neighbours(snap: DataFrame, max_holders: int = 256, leaders: int = 2,
-                       slack: float = 0.005) -> DataFrame:
+def nearest_neighbours(snap: DataFrame, leaders: int = 2, slack: float = 0.005) -> DataFrame:
     """Per index: the most similar other index and the cosine."""
     vec = unit_vectors(snap).checkpoint()
     holders = vec.groupBy("codigo").agg(F.count("*").alias("n_holders"))
-    tagged = vec.join(holders, "codigo")
-    cold = tagged.where(F.col("n_holders") <= max_holders).select("index_code", "codigo", "w")
-    hot = tagged.where(F.col("n_holders") > max_holders).select("index_code", "codigo", "w")
-
-    a, b = cold.alias("a"), cold.alias("b")
-    cold_pairs = (a.join(b, F.col("a.codigo") == F.col("b.codigo"))
-                  .where(F.col("a.index_code") != F.col("b.index_code"))
-                  .select(F.col("a.index_code").alias("i"), F.col("b.index_code").alias("j")))
-
     lead_w = Window.partitionBy("codigo").orderBy(F.col("w").desc(), F.col("index_code"))
-    hot_leaders = (hot.withColumn("_r", F.row_number().over(lead_w))
-                   .where(F.col("_r") <= leaders).select("codigo", F.col("index_code").alias("j")))
-    hot_pairs = (hot.select(F.col("index_code").alias("i"), "codigo")
-                 .join(hot_leaders, "codigo").where(F.col("i") != F.col("j")).select("i", "j"))
-    candidates = cold_pairs.unionByName(hot_pairs).distinct()
+    code_leaders = (vec.withColumn("_r", F.row_number().over(lead_w))
+                    .where(F.col("_r") <= leaders).select("codigo", F.col("index_code").alias("j")))
+    candidates = (vec.select(F.col("index_code").alias("i"), "codigo")
+                  .join(code_leaders, "codigo").where(F.col("i") != F.col("j")).select("i", "j").distinct())
     first_scores = _score(candidates, vec).checkpoint()
     bound = first_scores.groupBy(F.col("i").alias("index_code")).agg(
         F.max("similarity").alias("bound"))

@@ -530,3 +530,20 @@ def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traces of collection failures in each chosen snapshot."""
     return S.snapshot_quality_flags(C.rows(spark, tables_dir))
+
+
+CONSTITUENT_VERSIONS_SQL = """
+WITH r AS (""" + REFINE_HISTORY_SQL + """),
+d AS (SELECT index_code, anomesdia, row_number() OVER (PARTITION BY index_code ORDER BY anomesdia) AS n
+      FROM (SELECT DISTINCT index_code, anomesdia FROM r)),
+g AS (SELECT r.*, n, n - row_number() OVER (
+        PARTITION BY r.index_code, ticker, acao, tipo, n_acoes_teoricas ORDER BY n) AS run
+      FROM r JOIN d USING (index_code, anomesdia))
+SELECT index_code, ticker, acao, tipo, n_acoes_teoricas, min(anomesdia) AS valid_from,
+       CASE WHEN max(n) < (SELECT max(n) FROM d WHERE d.index_code = g.index_code) THEN max(anomesdia) END AS valid_to
+FROM g GROUP BY index_code, ticker, acao, tipo, n_acoes_teoricas, run"""
+
+
+def constituent_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a constituent's name, type and quantity stayed the same."""
+    return M.constituent_versions(C.refined(spark, tables_dir))

@@ -114,7 +114,7 @@ def test_nearest_index_matches_brute_force(spark, data_root):
     rows = C.rows(spark, sf)
     last = rows.agg(F.max("anomesdia")).first()[0]
     snap = C.snapshots(spark, sf).where(F.col("anomesdia") == last)
-    for i, j, s in [tuple(r) for r in nearest_neighbours(snap, max_holders=1).collect()]:
+    for i, j, s in [tuple(r) for r in nearest_neighbours(snap).collect()]:
         assert abs(s - sim[(i, j)]) < 1e-6 and s >= best[i] - 0.01
 
 
