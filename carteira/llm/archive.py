@@ -36,16 +36,20 @@ def _line(text: str | None) -> str:
     return " ".join((text or "").split())
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def _urn(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
            written: str) -> bytes:
     """A response record, or a revisit that leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     body = http.encode() + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {written}",
+             f"WARC-Record-ID: {_urn(page_id)}", f"WARC-Date: {written}",
              f"WARC-Target-URI: {_line(url)}", f"WARC-Payload-Digest: sha256:{digest}"]
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        lines += [f"WARC-Refers-To: {_urn(refers_to)}",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(lines).encode("utf-8", "surrogatepass") + b"\r\n\r\n" + body + b"\r\n\r\n"
@@ -56,7 +60,11 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(x.split(": ", 1) for x in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+
+    def number(name: str) -> int | None:
+        digits = fields.get(name, "")[len(_urn(None)) - 1:-1]
+        return int(digits) if digits else None
+
     found = {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"],
              "record_type": fields["WARC-Type"], "payload_bytes": int(http.rsplit(b": ", 1)[1]),
              "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
@@ -128,7 +136,7 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str, written: s
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with
     the smallest page_id keeps the payload and the others refer to it; repeated
-    rows of that page keep it too.  A null html is an empty payload, a null url
+    rows of that page keep it too.  A null page_id keeps its payload.  A null html is an empty payload, a null url
     an empty one.  ``written`` is the records' date.  An empty table gives an
     empty index.
     """

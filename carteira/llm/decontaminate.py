@@ -27,8 +27,10 @@ RARITY = 2.0
 #: Characters of benchmark text sent to the tasks at a time.
 BLOCK_CHARS = 4_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: Passages aligned at a time, and the unit that packs a score and a position.
-ALIGNED, PLACES = 512, 1 << 24
+#: Words of passages, padded to one length, that are aligned at a time.
+ALIGNED_WORDS = 1 << 18
+#: The unit that packs a score and a position into one number.
+PLACES = 1 << 24
 FILTER_BITS = 22
 
 
@@ -198,14 +200,15 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: fl
         def work(batches, rare=rare):
             marks = rare.filter()
             for batch in batches:
-                waiting = []
+                waiting, width = [], 0
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
                     words = word_hashes(text).astype(np.int64)
                     for item, first, end in _passages(words.astype(np.uint64), rare, marks):
-                        waiting.append((doc_id, item, first, words[first:end]))
-                        if len(waiting) == ALIGNED:
+                        width = max(width, end - first)
+                        if waiting and (len(waiting) + 1) * width > ALIGNED_WORDS:
                             yield _aligned(waiting, rare, least)
-                            waiting = []
+                            waiting, width = [], end - first
+                        waiting.append((doc_id, item, first, words[first:end]))
                 if waiting:
                     yield _aligned(waiting, rare, least)
 
@@ -228,6 +231,9 @@ def _aligned(waiting: list, items: Items, least: float) -> dict[str, list]:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` that hold no copy of a benchmark item."""
+    """The rows of ``docs`` that hold no copy of a benchmark item.
+
+    Rows with a null doc_id stay.
+    """
     leaks = keep(spark, find_leaks(spark, docs, items, least).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

@@ -36,7 +36,7 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(archive, "FRAME_BYTES", 2000)
     big = "é" * 300
     pages = [(5, "http://a/\r\nx", big), (2, "http://b/ü", big), (9, None, "small"), (3, "u", "small"), (7, "v", None),
-             (8, "w", "x" * 5000)]
+             (8, "w", "x" * 5000), (None, "z", big)]
     folder = "file://" + new_work_dir(spark, "archive-test").removeprefix("file://")
     index = archive.write_archive(spark, spark.createDataFrame(pages, "page_id long, url string, html string"),
                                   folder, "2024-01-01T00:00:00Z")
