@@ -23,6 +23,10 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "arrival_events")
 
 
+def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "constituent_prices")
+
+
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_registry")
 

@@ -53,12 +53,21 @@ ARRIVAL_EVENTS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+CONSTITUENT_PRICES = T.StructType([
+    T.StructField("price_id", T.LongType()),
+    T.StructField("index_code", T.StringType()),
+    T.StructField("codigo", T.StringType()),
+    T.StructField("price_day", T.DateType()),
+    T.StructField("close_price", T.DoubleType()),
+])
+
 TABLE_SCHEMAS = {
     "index_registry": INDEX_REGISTRY,
     "portfolio_pages": PORTFOLIO_PAGES,
     "constituent_rows": CONSTITUENT_ROWS,
     "raw_objects": RAW_OBJECTS,
     "arrival_events": ARRIVAL_EVENTS,
+    "constituent_prices": CONSTITUENT_PRICES,
 }
 
 # One element of a page's ``results`` array.  Every leaf is read as text so

@@ -5,7 +5,7 @@ import math
 import duckdb
 
 TABLES = ["index_registry", "portfolio_pages", "constituent_rows", "raw_objects",
-          "arrival_events"]
+          "arrival_events", "constituent_prices"]
 
 
 def norm(v, digits=6):
