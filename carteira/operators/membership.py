@@ -1,8 +1,8 @@
 """Index membership over calendar days: entries, exits, streaks and gaps.
 
-Day-to-day comparisons are equi-joins of a snapshot with the snapshot of
-the previous calendar day shifted forward by one day, keyed by (index,
-day, code): every key is unique, so no join key is hot.
+Day-to-day comparisons read the snapshots once.  A code has at most one row
+per index and calendar day, so the rows of one (index, code) are few, and its
+row of the day before is the one that precedes it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,38 +12,34 @@ from carteira.functions.time import month_start
 from carteira.operators.snapshots import PARTITION
 
 
-def _shifted(snap: DataFrame, cols: list[str]) -> DataFrame:
-    """The snapshot moved one calendar day later, columns prefixed prev_."""
-    return snap.select("index_code", F.date_add("anomesdia", 1).alias("anomesdia"), "codigo",
-                       *[F.col(c).alias(f"prev_{c}") for c in cols])
-
-
-def _both_days(snap: DataFrame) -> DataFrame:
-    """(index_code, anomesdia) whose previous calendar day also has a snapshot."""
-    days = snap.select(*PARTITION).distinct()
-    prev = days.select("index_code", F.date_add("anomesdia", 1).alias("anomesdia"))
-    return days.join(prev, PARTITION, "left_semi")
+def _with_day_before(snap: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of codes that the index also held on the previous calendar day,
+    with that day's values of ``cols`` prefixed prev_."""
+    series = Window.partitionBy("index_code", "codigo").orderBy("anomesdia")
+    return (snap.select(*PARTITION, "codigo", *cols, F.lag("anomesdia").over(series).alias("_before"),
+                        *[F.lag(c).over(series).alias(f"prev_{c}") for c in cols])
+            .where(F.date_diff("anomesdia", "_before") == 1).drop("_before"))
 
 
 def membership_changes(snap: DataFrame) -> DataFrame:
     """Codes that entered or exited an index from D-1 to D."""
-    cur = snap.select(*PARTITION, "codigo", "part_pct", F.lit(True).alias("_cur"))
-    prev = snap.select("index_code", F.date_add("anomesdia", 1).alias("anomesdia"), "codigo",
-                       F.col("part_pct").alias("prev_part_pct"), F.lit(True).alias("_prev"))
-    joined = (cur.join(prev, [*PARTITION, "codigo"], "full_outer")
-              .join(_both_days(snap), PARTITION, "left_semi"))
-    entered = F.col("_prev").isNull()
-    return (joined.where(F.col("_cur").isNull() | F.col("_prev").isNull())
+    # Every row counts twice: on its own day and as the next day's past.
+    sides = F.explode(F.array(F.struct(F.col("anomesdia").alias("day"), F.lit(1).alias("now")),
+                              F.struct(F.date_add("anomesdia", 1).alias("day"), F.lit(0).alias("now"))))
+    seen = (snap.select("index_code", "codigo", "part_pct", sides.alias("s"))
+            .groupBy("index_code", F.col("s.day").alias("anomesdia"), "codigo")
+            .agg(F.max("s.now").alias("now"), F.min("s.now").alias("past"), F.first("part_pct").alias("part_pct")))
+    day = Window.partitionBy(*PARTITION)
+    both = (F.max("now").over(day) == 1) & (F.min("past").over(day) == 0)
+    return (seen.withColumn("_both", both).where(F.col("_both") & (F.col("now") == F.col("past")))
             .select(*PARTITION, "codigo",
-                    F.when(entered, F.lit("entered")).otherwise(F.lit("exited")).alias("change"),
-                    F.when(entered, F.col("part_pct")).otherwise(F.col("prev_part_pct"))
-                    .alias("part_pct")))
+                    F.when(F.col("now") == 1, F.lit("entered")).otherwise(F.lit("exited")).alias("change"),
+                    "part_pct"))
 
 
 def quantity_rebalances(snap: DataFrame) -> DataFrame:
     """Codes whose theoretical quantity changed from D-1 to D."""
-    cur = snap.select(*PARTITION, "codigo", F.col("qtde_teorica").alias("qtde"))
-    joined = cur.join(_shifted(snap, ["qtde_teorica"]), [*PARTITION, "codigo"])
+    joined = _with_day_before(snap, ["qtde_teorica"]).withColumnRenamed("qtde_teorica", "qtde")
     return (joined.where(F.col("qtde") != F.col("prev_qtde_teorica"))
             .select(*PARTITION, "codigo", F.col("prev_qtde_teorica").alias("prev_qtde"), "qtde",
                     F.when(F.col("prev_qtde_teorica") != 0,
@@ -54,11 +50,9 @@ def quantity_rebalances(snap: DataFrame) -> DataFrame:
 def rebalance_calendar(snap: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Index-days on which at least ``min_share`` of the constituents present
     on both D-1 and D changed theoretical quantity: the index's rebalances."""
-    cur = snap.select(*PARTITION, "codigo", F.col("qtde_teorica").alias("qtde"))
-    both = cur.join(_shifted(snap, ["qtde_teorica"]), [*PARTITION, "codigo"])
-    per_day = both.groupBy(*PARTITION).agg(
+    per_day = _with_day_before(snap, ["qtde_teorica"]).groupBy(*PARTITION).agg(
         F.count("*").alias("n_common"),
-        F.count(F.when(F.col("qtde") != F.col("prev_qtde_teorica"), 1)).alias("n_changed"))
+        F.count(F.when(F.col("qtde_teorica") != F.col("prev_qtde_teorica"), 1)).alias("n_changed"))
     share = F.col("n_changed") / F.col("n_common")
     return (per_day.withColumn("changed_share", share)
             .where(F.col("changed_share") >= min_share)
@@ -67,8 +61,7 @@ def rebalance_calendar(snap: DataFrame, min_share: float = 0.5) -> DataFrame:
 
 def series_breaks(snap: DataFrame) -> DataFrame:
     """Codes whose company name or share type changed from D-1 to D."""
-    cur = snap.select(*PARTITION, "codigo", "acao", "tipo")
-    joined = cur.join(_shifted(snap, ["acao", "tipo"]), [*PARTITION, "codigo"])
+    joined = _with_day_before(snap, ["acao", "tipo"])
     acao_changed = F.col("acao") != F.col("prev_acao")
     tipo_changed = F.col("tipo") != F.col("prev_tipo")
     changed = (F.when(acao_changed & tipo_changed, F.lit("both"))

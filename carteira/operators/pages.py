@@ -6,12 +6,12 @@ kept when each exists, has status 200, a body that parses as a JSON object
 and a non-empty ``results`` array, and page k+1 is absent or fails.  Later
 pages are dropped even if good.
 
-The walk is computed without ordering a run's pages in one task: the first
-bad page and the first absent page number are plain aggregates, so a run of
-any size is spread over the cluster.
+A run holds one index's pages, a handful.  Landed pages are dealt by run once;
+removing repeated rows and finding the page that stops the walk share that
+shuffle, and every body is parsed once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.json import is_json_object, number_text
@@ -56,34 +56,28 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     beyond an absent page number.
     """
     is_object, results = parse_body()
-    pages = distinct_pages(pages).select(
+    pages = distinct_pages(pages.repartition("run_id")).select(
         "*", is_object.alias("_is_object"), results.alias("results"))
     n_results = F.size("results")
     page_fault = (F.when(F.col("status") != 200, F.lit("error_status"))
                   .when(~F.col("_is_object"), F.lit("unparseable"))
                   .when(F.col("results").isNull() | (n_results <= 0), F.lit("end")))
-    pages = pages.withColumn("_fault", page_fault)
-
-    numbered = pages.where(F.col("page_number") >= 1).select("run_id", "page_number")
-    candidates = (numbered.select("run_id", (F.col("page_number") + 1).alias("page_number"))
-                  .unionByName(numbered.select("run_id", F.lit(1).alias("page_number")))
-                  .distinct())
-    first_absent = (candidates.join(numbered, ["run_id", "page_number"], "left_anti")
-                    .groupBy("run_id").agg(F.min("page_number").alias("_first_absent")))
-    first_bad = (pages.where(F.col("_fault").isNotNull() & (F.col("page_number") >= 1))
-                 .groupBy("run_id").agg(F.min("page_number").alias("_first_bad")))
-    stops = first_absent.join(first_bad, "run_id", "left").select(
-        "run_id", F.least("_first_absent", "_first_bad").alias("stop_page"))
-
     p = F.col("page_number")
+    run = Window.partitionBy("run_id")
+    # Pages from 1 on are numbered without a gap as long as their place in the
+    # run equals their number.
+    place = F.sum((p >= 1).cast("int")).over(run.orderBy("page_number"))
+    pages = pages.withColumn("_fault", page_fault).withColumn("_place", place)
+    first_absent = F.coalesce(F.max(F.when((p >= 1) & (p == F.col("_place")), p)).over(run), F.lit(0)) + 1
+    first_bad = F.min(F.when((p >= 1) & F.col("_fault").isNotNull(), p)).over(run)
     reason = (F.when((p >= 1) & (p < F.col("stop_page")), F.lit("kept"))
               .when(p == F.col("stop_page"), F.col("_fault"))
               .otherwise(F.lit("after_stop")))
-    return (pages.join(stops, "run_id", "left")
+    return (pages.withColumn("stop_page", F.least(first_absent, first_bad))
             .withColumn("reason", reason)
             .withColumn("kept", F.col("reason") == "kept")
             .withColumn("n_results", F.when(F.col("results").isNotNull(), n_results).cast("int"))
-            .drop("_is_object", "_fault"))
+            .drop("_is_object", "_fault", "_place"))
 
 
 def leading_pages(pages: DataFrame) -> DataFrame:

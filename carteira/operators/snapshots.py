@@ -6,8 +6,8 @@ modification time, ties to the smallest path) is that day's snapshot.
 Identical rows inside a file (replayed loads) count once.
 
 Choosing the snapshot never orders a folder's rows in one task: files are
-summarised by aggregates and the winner per (index, day) is an aggregate
-over that small file table.  Rows are then filtered by an anti-join with
+summarised by aggregates and the winner per (index, day) is found in that
+small file table.  Rows are then filtered by an anti-join with
 the *superseded* files only.  Most partitions hold a single file, so the
 superseded list is a few percent of the files (the reruns); adaptive
 execution broadcasts it while it is small, and the raw rows are never
@@ -31,9 +31,9 @@ def file_catalog(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"))
 
 
-def newest_files(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def newest_files(rows: DataFrame) -> DataFrame:
     """Per (index_code, anomesdia): the snapshot file, its time, n_files."""
-    files = file_catalog(rows) if files is None else files
+    files = file_catalog(rows)
     agg = files.groupBy(*PARTITION).agg(
         newest_first("file_modified_at", "source_file").alias("w"),
         F.count("*").alias("n_files"))
@@ -44,9 +44,8 @@ def newest_files(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 def superseded_file_names(rows: DataFrame) -> DataFrame:
     """Files that are not their partition's newest (one row per file)."""
-    files = file_catalog(rows)
-    winners = newest_files(rows, files).select(*PARTITION, F.col("source_file").alias("_newest"))
-    return (files.join(winners, PARTITION)
+    newest = newest_first("file_modified_at", "source_file").over(Window.partitionBy(*PARTITION))
+    return (file_catalog(rows).withColumn("_newest", newest["name"])
             .where(F.col("source_file") != F.col("_newest")).select("source_file"))
 
 
