@@ -13,18 +13,12 @@ across restarts.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carteira.functions.time import on_days
 from carteira.operators.refine import refine_history
 from carteira.schemas import CONSTITUENT_ROWS, REFINED, RAW_COLUMNS, REFINED_COLUMNS
-from carteira.sinks.parquet import by_size, write_by_batch
-from carteira.streaming.runner import landed_stream, run_available
-
-
-def _read_days(spark: SparkSession, folder: str, schema, days: DataFrame) -> DataFrame:
-    stored = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    return on_days(stored, days)
+from carteira.sinks.parquet import replace_days, write_by_batch
+from carteira.streaming.runner import landed_stream, run_available, stored_days
 
 
 def refine_batch(batch: DataFrame, batch_id: int, seen: str, refined: str) -> None:
@@ -37,11 +31,8 @@ def refine_batch(batch: DataFrame, batch_id: int, seen: str, refined: str) -> No
         touched.select(F.date_add("anomesdia", 1).alias("anomesdia"))).distinct().checkpoint()
     needed = recompute.unionByName(
         recompute.select(F.date_sub("anomesdia", 1).alias("anomesdia"))).distinct()
-    seen_schema = T.StructType([*CONSTITUENT_ROWS.fields, T.StructField("batch", T.IntegerType())])
-    rows = _read_days(spark, seen, seen_schema, needed).select(*RAW_COLUMNS)
-    out = on_days(refine_history(rows), recompute)
-    (by_size(out, "anomesdia").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("anomesdia").parquet(refined))
+    rows = stored_days(spark, seen, CONSTITUENT_ROWS, needed)
+    replace_days(on_days(refine_history(rows), recompute), refined)
 
 
 def refine_on_arrival(spark: SparkSession, landing: str, work: str, checkpoint: str,

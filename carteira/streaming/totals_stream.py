@@ -1,44 +1,19 @@
 """Per-index daily totals kept current as raw files stream in.
 
-State per (index_code, anomesdia) holds the partition's current newest
-file (modification time, path), the codes already counted from it and the
-running totals over its distinct rows.  A file newer than the current one
-replaces the totals; more rows of the current file add to them; an older
-file changes nothing.  Updated totals are merged into a totals table whose
-day partitions are rewritten in place.
+Landed rows are kept by day.  Every micro-batch recomputes the days it touches
+from all rows landed for them and writes them over their partitions of the
+totals table.  A newer file of an index and day thereby replaces the totals of
+the older one, in any order of arrival, and an older one changes nothing.
 """
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from carteira.functions.time import on_days
-from carteira.schemas import CONSTITUENT_ROWS
-from carteira.sinks.parquet import by_size
-from carteira.streaming.runner import landed_stream, run_available
 
-# The stateful step's function travels to the Python workers by value, so
-# executors need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# NaN and NULL weights cannot both cross the pandas boundary (both become
-# NaN there), so the stateful step carries NULL-ness and NaN-ness as flags.
-_TOTALS_OUT = T.StructType([
-    T.StructField("index_code", T.StringType()),
-    T.StructField("anomesdia", T.DateType()),
-    T.StructField("n_constituents", T.LongType()),
-    T.StructField("weight_sum", T.DoubleType()),
-    T.StructField("weight_is_null", T.BooleanType()),
-    T.StructField("weight_is_nan", T.BooleanType()),
-    T.StructField("qty_sum", T.LongType()),
-    T.StructField("n_zero_weight", T.LongType()),
-])
+from carteira.operators.metrics import daily_index_totals
+from carteira.operators.snapshots import snapshot_rows
+from carteira.schemas import CONSTITUENT_ROWS, RAW_COLUMNS
+from carteira.sinks.parquet import replace_days, write_by_batch
+from carteira.streaming.runner import landed_stream, run_available, stored_days
 
 TOTALS = T.StructType([
     T.StructField("index_code", T.StringType()),
@@ -49,98 +24,21 @@ TOTALS = T.StructType([
     T.StructField("n_zero_weight", T.LongType()),
 ])
 
-_STATE = T.StructType([
-    T.StructField("neg_us", T.LongType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("codes", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("wsum", T.DoubleType()),
-    T.StructField("wsum_nan", T.BooleanType()),
-    T.StructField("n_weights", T.LongType()),
-    T.StructField("qty", T.LongType()),
-    T.StructField("n_zero", T.LongType()),
-])
-
-
-def _update_totals(key, batches, state):
-    """Fold a batch of one partition's rows into its newest-file totals."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        neg_us, best, codes_json, n, wsum, w_nan, n_w, qty, n_zero = state.get
-        codes = set(json.loads(codes_json))
-    else:
-        neg_us, best, codes, n, wsum, w_nan, n_w, qty, n_zero = (
-            None, None, set(), 0, 0.0, False, 0, 0, 0)
-    pdf = pdf.assign(neg_us=pdf["neg_us"].astype("int64"))
-    files = pdf[["neg_us", "source_file"]].drop_duplicates().sort_values(
-        ["neg_us", "source_file"])
-    top_neg, top_file = int(files.iloc[0]["neg_us"]), files.iloc[0]["source_file"]
-    if best is None or (top_neg, top_file) < (neg_us, best):
-        neg_us, best, codes, n, wsum, w_nan, n_w, qty, n_zero = (
-            top_neg, top_file, set(), 0, 0.0, False, 0, 0, 0)
-    changed = False
-    rows = pdf[pdf["source_file"] == best].drop_duplicates(subset=["codigo"])
-    for code, part, is_null, is_nan, q in zip(rows["codigo"], rows["part_pct"], rows["w_null"],
-                                              rows["w_nan"], rows["qtde_teorica"]):
-        if code in codes:
-            continue
-        codes.add(code)
-        changed = True
-        n += 1
-        qty += int(q)
-        if is_null:
-            continue
-        n_w += 1
-        if is_nan:
-            w_nan = True
-        else:
-            wsum += float(part)
-            n_zero += int(float(part) == 0.0)
-    state.update((neg_us, best, json.dumps(sorted(codes)), n, wsum, w_nan, n_w, qty, n_zero))
-    if changed:
-        yield pd.DataFrame([{
-            "index_code": key[0], "anomesdia": key[1], "n_constituents": n,
-            "weight_sum": wsum, "weight_is_null": n_w == 0, "weight_is_nan": bool(w_nan),
-            "qty_sum": qty, "n_zero_weight": n_zero,
-        }])
-
 
-def merge_totals(batch: DataFrame, batch_id: int, table: str) -> None:
-    """foreachBatch body: replace updated keys in their day partitions."""
-    spark = batch.sparkSession
-    updates = batch.dropDuplicates(["index_code", "anomesdia"]).checkpoint()
-    days = updates.select("anomesdia").distinct()
-    try:
-        current = (on_days(spark.read.schema(TOTALS).option("basePath", table).parquet(table), days)
-                   .join(updates.select("index_code", "anomesdia"),
-                         ["index_code", "anomesdia"], "left_anti"))
-        merged = current.unionByName(updates)
-    except Exception as err:  # the first batch finds no table yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged = updates
-    merged = merged.checkpoint()
-    (by_size(merged, "anomesdia").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("anomesdia").parquet(table))
+def update_totals(batch: DataFrame, batch_id: int, seen: str, table: str) -> None:
+    """foreachBatch body: keep the batch, recompute the days it touches."""
+    write_by_batch(batch.select(*RAW_COLUMNS), seen, batch_id, partitions=("anomesdia",))
+    rows = stored_days(batch.sparkSession, seen, CONSTITUENT_ROWS, batch)
+    replace_days(daily_index_totals(snapshot_rows(rows)), table)
 
 
-def daily_totals_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+def daily_totals_stream(spark: SparkSession, landing: str, work: str, checkpoint: str,
                         max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """Keep daily totals over everything landed; returns the totals table."""
-    rows = landed_stream(spark, landing, CONSTITUENT_ROWS, max_files_per_trigger).select(
-        "index_code", "anomesdia", "source_file", "codigo", "part_pct", "qtde_teorica",
-        (-F.unix_micros("file_modified_at")).alias("neg_us"),
-        F.col("part_pct").isNull().alias("w_null"),
-        F.coalesce(F.isnan("part_pct"), F.lit(False)).alias("w_nan"))
-    raw = rows.groupBy("index_code", "anomesdia").applyInPandasWithState(
-        _update_totals, _TOTALS_OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
-    totals = raw.select(
-        "index_code", "anomesdia", "n_constituents",
-        F.when(F.col("weight_is_null"), F.lit(None).cast("double"))
-        .when(F.col("weight_is_nan"), F.lit(float("nan"))).otherwise(F.col("weight_sum"))
-        .alias("weight_sum"), "qty_sum", "n_zero_weight")
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: merge_totals(df, bid, table))
-    run_available(writer, checkpoint)
+    """Keep daily totals over everything landed in ``landing`` (raw rows as
+    Parquet files); returns the totals table, which lies below ``work``."""
+    seen, table = f"{work}/seen", f"{work}/totals"
+    stream = landed_stream(spark, landing, CONSTITUENT_ROWS, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(
+        lambda df, bid: update_totals(df, bid, seen, table)), checkpoint)
     return spark.read.schema(TOTALS).option("basePath", table).parquet(table).select(
         *[f.name for f in TOTALS.fields])
