@@ -136,9 +136,9 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str, written: s
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with
     the smallest page_id keeps the payload and the others refer to it; repeated
-    rows of that page keep it too.  A null page_id keeps its payload.  A null html is an empty payload, a null url
-    an empty one.  ``written`` is the records' date.  An empty table gives an
-    empty index.
+    rows of that page keep it too, and so does a row with a null page_id.  A null
+    html is an empty payload, a null url an empty one.  ``written`` is the
+    records' date.  An empty table gives an empty index.
     """
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)

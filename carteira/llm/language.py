@@ -152,9 +152,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text the model places with a score of ``least``."""
-    columns = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    if columns != docs.columns:
-        raise ValueError("rename the columns lang_pred and score first")
-    placed = identify(docs, model, columns)
-    return placed.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*columns)
+    """The rows of ``docs`` whose text the model places with a score of ``least``.
+
+    Other columns pass through, whatever their names; none is read.
+    """
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
+    placed = identify(docs.toDF(*names), model, names)
+    return (placed.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+            .select(*names).toDF(*docs.columns))

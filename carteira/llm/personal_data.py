@@ -62,7 +62,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         free = match.end() if match else at + 1
         at = text.find("@", free)
     for m in IP.finditer(text):
-        if m[2] and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        if m[2] and all(len(part := p.lstrip("0")) <= 3 and int(part or 0) <= 255 for p in m.groups()):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

@@ -2,9 +2,9 @@
 
 Every dimension is quantised into at most 2**order steps by its own quantiles.
 The steps are coordinates of a cell of a cube, cells are ordered along a
-Hilbert curve, and the ordered rows are cut into runs.  Neighbours on the curve are neighbours in every dimension, so
-a shard's minimum and maximum of each column stay close together and readers
-skip shards on any of them.
+Hilbert curve, and the ordered rows are cut into runs.  Neighbours on the curve
+are neighbours in every dimension, so a shard's minimum and maximum of each
+column stay close together and readers skip shards on any of them.
 
 Positions come from counts: rows per cell and per slice of a cell are added up
 along the curve, and only rows of one slice are ranked together.  A cell that

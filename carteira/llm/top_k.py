@@ -27,10 +27,10 @@ PACK = "ids binary, vectors binary, cutoffs binary"
 
 
 def integer_vectors(rows: DataFrame, scale: int = 1024) -> DataFrame:
-    """(vec_id, vector): components as floor(scale * x).  Vectors that are null or
-    hold null or non-finite components are left out."""
+    """(vec_id, vector): components as floor(scale * x).  Vectors that are null,
+    have a null vec_id or hold null or non-finite components are left out."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col("embedding").isNotNull() & usable).select(
+    return rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
         F.col("vec_id").cast("long"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 

@@ -19,6 +19,7 @@ FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 BLOCK = 1 << 22
 
+
 def features(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
     """Distinct hashed words, pairs and skip-pairs of the whole text, with the
     constant feature 0.  ``wanted`` marks the only features to return."""

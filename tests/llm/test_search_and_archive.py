@@ -15,7 +15,7 @@ from carteira.workspace import new_work_dir
 def test_top_k_equals_brute_force_with_ties_and_unusable_vectors(spark):
     source = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(source.integers(-3, 4, (300, 7)) / 64)]
-    rows += [(400, None), (401, [float("nan")] * 7), (402, [None] * 7), (403, [float("inf")] * 7)]
+    rows += [(None, [1.0] * 7), (400, None), (401, [float("nan")] * 7), (402, [None] * 7), (403, [float("inf")] * 7)]
     got = top_k(spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 50 = 0", k=5)
     vectors = np.floor(1024 * np.array([v for _, v in rows[:300]])).astype(int)
     expected = []
@@ -86,7 +86,7 @@ def test_exact_spans_follow_their_definitions():
     for _ in range(20_000):
         text = "".join(source.choices("a1@.-_ +(0949.@ é", k=source.randrange(40)))
         assert personal_data.base_spans(text) == plain_spans(text), text
-    for hard in ("1" * 200_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "a@" * 50_000, "1." * 100_000):
+    for hard in ("1" * 200_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "a@" * 50_000, "1." * 100_000, "0" * 9000 + "1.2.3.4"):
         personal_data.base_spans(hard)
 
 
