@@ -1,12 +1,12 @@
 """Passages of training texts that copy or paraphrase benchmark items.
 
-Word n-grams of the items are seeds.  How many documents hold each seed is
-counted over the whole corpus, and of every item the rarer ones are kept: they
-point at copies, while common phrases point everywhere.  Rarity is relative to
-the item's own n-grams, so an item that leaked into a million documents keeps
-its seeds.  Where a seed occurs, the passage around it is aligned with the item
-word by word (Smith-Waterman), which finds copies with words changed, added or
-left out.
+Word n-grams of the items are seeds.  Where a seed occurs, the passage around it
+is aligned with the item word by word (Smith-Waterman), which finds copies with
+words changed, added or left out.  Every n-gram of an item is a seed, however
+common: how often it occurs says nothing about a passage, as leaked copies are
+common themselves.  Common phrases point at many passages that hold no copy.
+These are told by an upper bound of their alignment score, from which words of
+the item they hold at all, and only the others are aligned.
 
 Items travel to the texts, in blocks of bounded size; texts stay where they are.
 """
@@ -22,13 +22,13 @@ from carteira.llm.batches import keep, map_batches
 from carteira.llm.words import word_hashes
 
 SEED_WORDS = 3
-#: Seeds up to this many times as common as the item's median seed are kept.
-RARITY = 2.0
 #: Characters of benchmark text sent to the tasks at a time.
 BLOCK_CHARS = 4_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Words of passages, padded to one length, that are aligned at a time.
 ALIGNED_WORDS = 1 << 18
+#: Item words whose score bounds are found at a time.
+BOUNDED_WORDS = 1 << 20
 #: The unit that packs a score and a position into one number.
 PLACES = 1 << 24
 FILTER_BITS = 22
@@ -63,12 +63,8 @@ class Items:
         seeds = np.concatenate([*grams, np.zeros(0, dtype=np.uint64)])
         item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
         place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, dtype=np.int64)])
-        return Items(np.array([i for i, _ in rows], dtype=np.int64), words, seeds, item, place).only(
-            np.ones(len(seeds), dtype=bool))
-
-    def only(self, kept: np.ndarray) -> "Items":
-        order = np.flatnonzero(kept)[np.argsort(self.seeds[kept], kind="stable")]
-        return Items(self.ids, self.words, self.seeds[order], self.item[order], self.place[order])
+        order = np.argsort(seeds, kind="stable")
+        return Items(np.array([i for i, _ in rows], dtype=np.int64), words, seeds[order], item[order], place[order])
 
     def filter(self) -> np.ndarray:
         """Marks the leading bits that seeds have: most n-grams stop here."""
@@ -125,8 +121,39 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> list[tuple[flo
             for score, start, last, item in zip((best // PLACES).tolist(), best % PLACES, end, items)]
 
 
-def _passages(words: np.ndarray, items: Items, marks: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(item, first, end) of every stretch of the text that a seed points at."""
+def score_bounds(words: np.ndarray, items: Items, owner: np.ndarray, first: np.ndarray,
+                 end: np.ndarray) -> np.ndarray:
+    """At least the score that ``align`` gives each item ``owner`` with the passage
+    ``words[first:end]``.
+
+    An item word that the passage lacks costs a mismatch or a gap at best, one
+    that it holds gains a match at best; the bound is the best run of such steps.
+    """
+    order = np.argsort(words, kind="stable")
+    # Word and position in one number, in ascending order.
+    index = (words[order].astype(np.uint64) << np.uint64(32)) | order.astype(np.uint64)
+    lengths = np.array([len(w) for w in items.words])
+    texts, begins = np.concatenate(items.words).astype(np.uint64), np.cumsum(lengths) - lengths
+    bounds = np.zeros(len(owner))
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[owner]) // BOUNDED_WORDS)) + 1
+    for part in np.split(np.arange(len(owner)), cuts):
+        sizes = lengths[owner[part]]
+        starts = np.cumsum(sizes) - sizes
+        wanted = texts[np.arange(sizes.sum()) + np.repeat(begins[owner[part]] - starts, sizes)] << np.uint64(32)
+        at = np.searchsorted(index, wanted | np.repeat(first[part], sizes).astype(np.uint64))
+        held = (at < len(index)) & (index[np.minimum(at, len(index) - 1)]
+                                    < (wanted | np.repeat(end[part], sizes).astype(np.uint64)))
+        # A deep drop before each item lets its lowest point so far begin anew.
+        drops = starts + np.arange(len(part))
+        steps = np.insert(np.where(held, MATCH, max(MISMATCH, GAP)), starts, -MATCH * (int(sizes.max()) + 1) * 2)
+        heights = np.cumsum(steps)
+        bounds[part] = np.maximum.reduceat(heights - np.minimum.accumulate(heights), drops)
+    return bounds / (MATCH * lengths[owner])
+
+
+def _passages(words: np.ndarray, items: Items, marks: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+    """(item, first, end) of every stretch of the text that a seed points at and
+    that may align to the part ``least``."""
     places, seeds = items.hits(words, marks)
     if not len(places):
         return
@@ -139,12 +166,18 @@ def _passages(words: np.ndarray, items: Items, marks: np.ndarray) -> Iterator[tu
     new = np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(begin) > lengths[1:] // 2)])
     firsts = np.flatnonzero(new)
     lasts = np.concatenate([firsts[1:], [len(begin)]]) - 1
-    for a, b in zip(firsts, lasts):
-        slack = lengths[a] // 2 + 2
-        # A text of nothing but copies makes one long run: take it in steps.
-        for at in range(int(begin[a]), int(begin[b]) + 1, int(4 * lengths[a]) + 1):
-            stop = min(int(begin[b]), at + int(4 * lengths[a])) + lengths[a] + slack
-            yield int(owner[a]), max(0, int(at - slack)), int(min(len(words), stop))
+    owner, lengths, begin, last = owner[firsts], lengths[firsts], begin[firsts], begin[lasts]
+    # A text of nothing but copies makes one long run: take it in steps.
+    stride = 4 * lengths + 1
+    times = (last - begin) // stride + 1
+    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    owner, lengths, begin, last, stride = (np.repeat(x, times) for x in (owner, lengths, begin, last, stride))
+    begin = begin + step * stride
+    slack = lengths // 2 + 2
+    first = np.maximum(0, begin - slack)
+    end = np.minimum(len(words), np.minimum(last, begin + stride - 1) + lengths + slack)
+    likely = score_bounds(words, items, owner, first, end) >= least
+    yield from zip(owner[likely].tolist(), first[likely].tolist(), end[likely].tolist())
 
 
 def _item_blocks(spark: SparkSession, items: DataFrame) -> Iterator[Items]:
@@ -160,30 +193,6 @@ def _item_blocks(spark: SparkSession, items: DataFrame) -> Iterator[Items]:
             yield found
 
 
-def _rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep each item's seeds that are rare in the corpus by the item's measure."""
-    distinct = np.unique(items.seeds)
-    every = Items(items.ids, items.words, distinct, np.zeros(len(distinct), dtype=np.int64),
-                  np.zeros(len(distinct), dtype=np.int64))
-
-    def work(batches):
-        marks, found = every.filter(), np.zeros(len(distinct), dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found[np.unique(every.hits(word_hashes(text), marks)[1])] += 1
-        seen = np.flatnonzero(found)
-        yield {"seed": seen, "n": found[seen]}
-
-    counts = np.zeros(len(distinct))
-    for row in map_batches(docs.select("text"), "seed long, n long", work).groupBy("seed").agg(
-            F.sum("n").alias("n")).collect():
-        counts[row.seed] = row.n
-    common = counts[np.searchsorted(distinct, items.seeds)]
-    medians = np.array([np.median(common[items.item == i]) if (items.item == i).any() else 0.0
-                        for i in range(len(items.ids))])
-    return items.only(common <= RARITY * np.maximum(medians[items.item], 1.0))
-
-
 def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word): the best passage of each
     document for each benchmark item that it copies at least to the part ``least``.
@@ -195,22 +204,21 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: fl
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = None
     for block in _item_blocks(spark, items):
-        rare = _rare_seeds(docs, block)
 
-        def work(batches, rare=rare):
-            marks = rare.filter()
+        def work(batches, block=block):
+            marks = block.filter()
             for batch in batches:
                 waiting, width = [], 0
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
                     words = word_hashes(text).astype(np.int64)
-                    for item, first, end in _passages(words.astype(np.uint64), rare, marks):
+                    for item, first, end in _passages(words.astype(np.uint64), block, marks, least):
                         width = max(width, end - first)
                         if waiting and (len(waiting) + 1) * width > ALIGNED_WORDS:
-                            yield _aligned(waiting, rare, least)
+                            yield _aligned(waiting, block, least)
                             waiting, width = [], end - first
                         waiting.append((doc_id, item, first, words[first:end]))
                 if waiting:
-                    yield _aligned(waiting, rare, least)
+                    yield _aligned(waiting, block, least)
 
         leaks = map_batches(docs, "doc_id long, item_id long, score double, first_word long, last_word long", work)
         found = leaks if found is None else found.unionByName(leaks)

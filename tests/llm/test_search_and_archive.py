@@ -68,6 +68,33 @@ def test_copies_and_edited_copies_of_items_are_found(spark):
     assert decontaminate.find_leaks(spark, docs, items.limit(0)).count() == 0
 
 
+def test_many_equal_edited_copies_are_all_found(spark):
+    # Made-up words: one item with every fifth word changed, one quoted to 45 %.
+    source = random.Random(5)
+    words = lambda n: [f"w{source.randrange(10 ** 6)}" for _ in range(n)]
+    edited, quoted = words(30), words(40)
+    passages = {7: [w if i % 5 else "changed" for i, w in enumerate(edited)], 8: quoted[:18]}
+    rows = [(100 * item + i, " ".join(words(20) + passage + words(20)))
+            for item, passage in passages.items() for i in range(6)] + [(1, " ".join(words(90)))]
+    items = spark.createDataFrame([(7, " ".join(edited)), (8, " ".join(quoted))], "item_id long, text string")
+    found = decontaminate.find_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i // 100) for i, _ in rows[:-1]]
+
+
+def test_score_bounds_are_never_below_the_alignment(monkeypatch):
+    monkeypatch.setattr(decontaminate, "BOUNDED_WORDS", 40)
+    source = np.random.default_rng(6)
+    items = decontaminate.Items.of([(i, " ".join(map(str, source.integers(0, 12, source.integers(1, 15)))))
+                                    for i in range(50)])
+    words = decontaminate.word_hashes(" ".join(map(str, source.integers(0, 30, 400)))).astype(np.uint64)
+    owner, first = source.integers(0, 50, 600), source.integers(0, 380, 600)
+    end = first + source.integers(1, 20, 600)
+    bounds = decontaminate.score_bounds(words, items, owner, first, end)
+    scores = [s for s, _, _ in decontaminate.align([items.words[i].astype(np.int64) for i in owner],
+                                                   [words[a:b].astype(np.int64) for a, b in zip(first, end)])]
+    assert (bounds >= scores).all() and (bounds < 0.4).any() and bounds.max() <= 1
+
+
 def plain_spans(text):
     """The four kinds by their definitions, one search each."""
     luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
