@@ -23,7 +23,7 @@ from carteira.llm.batches import keep, map_batches
 SLICES = 4
 VECTORS, QUERIES = 8192, 512
 LOWEST = -(1 << 62)
-PACK = "ids binary, vectors binary, cutoffs binary"
+PACK = "ids binary, vectors binary, keys binary, cutoffs binary"
 
 
 def integer_vectors(rows: DataFrame, scale: int = 1024) -> DataFrame:
@@ -47,6 +47,7 @@ def _packed(rows: DataFrame, size: int, width: int) -> DataFrame:
                     row[:len(vector)] = vector
                 yield {"ids": [np.array(batch["vec_id"][part], dtype=np.int64).tobytes()],
                        "vectors": [vectors.tobytes()],
+                       "keys": [np.array(batch["key"][part], dtype=np.int64).tobytes()],
                        "cutoffs": [np.array(batch["cutoff"][part], dtype=np.int64).tobytes()]}
 
     return map_batches(rows, PACK, work)
@@ -61,14 +62,14 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 
 def _compare(vectors: DataFrame, queries: DataFrame, slots: int, width: int, k: int,
              listing: bool) -> DataFrame:
-    """(query_id, vec_id, score): the best entries of every block for every query,
+    """(key, query_id, vec_id, score): the best entries of every block for every query,
     chosen from its lists (``listing``) or from all that may reach the cutoff."""
     edges = np.linspace(0, width, SLICES + 1).astype(int)
 
     def work(batches) -> Iterator[dict[str, list]]:
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("ids", "vectors", "q_ids", "q_vectors", "q_cutoffs"))):
-                ids, matrix, q_ids, q_matrix, cutoffs = (np.frombuffer(x, dtype=np.int64) for x in row)
+            for row in zip(*(batch[c] for c in ("ids", "vectors", "q_ids", "q_vectors", "q_keys", "q_cutoffs"))):
+                ids, matrix, q_ids, q_matrix, keys, cutoffs = (np.frombuffer(x, dtype=np.int64) for x in row)
                 matrix, q_matrix = matrix.reshape(len(ids), width), q_matrix.reshape(len(q_ids), width)
                 largest = float(np.abs(matrix).max(initial=0)) * float(np.abs(q_matrix).max(initial=0))
                 if largest * width * SLICES < 2.0 ** 53:  # then floating point is exact, and fast
@@ -82,10 +83,11 @@ def _compare(vectors: DataFrame, queries: DataFrame, slots: int, width: int, k:
                 wanted &= ~own
                 if not listing:
                     wanted &= total >= cutoffs[:, None]
-                found = {"query_id": [], "vec_id": [], "score": []}
-                for query, scores, chosen in zip(q_ids, total, wanted):
+                found = {"key": [], "query_id": [], "vec_id": [], "score": []}
+                for key, query, scores, chosen in zip(keys, q_ids, total, wanted):
                     at = np.flatnonzero(chosen)
                     at = at[np.lexsort((ids[at], -scores[at]))[:k]]
+                    found["key"].append(np.full(len(at), key))
                     found["query_id"].append(np.full(len(at), query))
                     found["vec_id"].append(ids[at])
                     found["score"].append(scores[at].astype(np.int64))
@@ -93,8 +95,8 @@ def _compare(vectors: DataFrame, queries: DataFrame, slots: int, width: int, k:
 
     asked = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns],
                            F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    return map_batches(vectors.join(asked, "slot").drop("slot", "cutoffs"),
-                       "query_id long, vec_id long, score long", work)
+    return map_batches(vectors.join(asked, "slot").drop("slot", "keys", "cutoffs"),
+                       "key long, query_id long, vec_id long, score long", work)
 
 
 def top_k(spark: SparkSession, rows: DataFrame, is_query: str, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -104,9 +106,12 @@ def top_k(spark: SparkSession, rows: DataFrame, is_query: str, k: int = 10, scal
     Ties go to the smaller vec_id.  A query never finds its own vec_id.  With
     fewer than k other vectors, all are returned.  Vectors of different length
     count as padded with zeros.  Scores are 64-bit integers and wrap beyond
-    them.  Repeated rows are found once each; an empty table gives no rows.
+    them.  Repeated rows are found once each, and equal query rows are one query;
+    different vectors under one vec_id are queries with k results each.  An empty
+    table gives no rows.
     """
-    numbers = integer_vectors(rows, scale).withColumn("cutoff", F.lit(LOWEST).cast("long"))
+    numbers = integer_vectors(rows, scale).withColumns(
+        {"key": F.lit(0).cast("long"), "cutoff": F.lit(LOWEST).cast("long")})
     width = numbers.agg(F.max(F.size("vector"))).first()[0] or 1
     packs = keep(spark, _packed(numbers, VECTORS, width), "vector-blocks")
     blocks = packs.count()
@@ -114,17 +119,19 @@ def top_k(spark: SparkSession, rows: DataFrame, is_query: str, k: int = 10, scal
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     slots = max(min(blocks, 64), blocks // 64)
     packs = packs.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    asked = numbers.where(is_query)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # Written once, so that a query has the same key in all phases.
+    asked = keep(spark, numbers.where(is_query).distinct().withColumn("key", F.monotonically_increasing_id()),
+                 "queries")
+    order = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
 
     def best(found: DataFrame) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     listed = _compare(packs, _packed(asked, QUERIES, width), slots, width, k, listing=True)
-    cutoffs = (best(listed).groupBy("query_id").agg(F.min("score").alias("found"), F.count("*").alias("n"))
-               .where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), "found"))
-    asked = (asked.join(cutoffs, "vec_id", "left")
-             .select("vec_id", "vector", F.coalesce("found", "cutoff").alias("cutoff")))
+    cutoffs = (best(listed).groupBy("key").agg(F.min("score").alias("found"), F.count("*").alias("n"))
+               .where(F.col("n") >= k).select("key", "found"))
+    asked = (asked.join(cutoffs, "key", "left")
+             .select("vec_id", "vector", "key", F.coalesce("found", "cutoff").alias("cutoff")))
     found = _compare(packs, keep(spark, _packed(asked, QUERIES, width), "query-blocks"),
                      slots, width, k, listing=False)
     return best(found).select("query_id", "rank", "vec_id", "score")

@@ -32,6 +32,18 @@ def test_top_k_of_few_vectors(spark, rows, expected):
     assert [tuple(r) for r in top_k(spark, df, "vec_id = 0").collect()] == expected
 
 
+def test_repeated_query_rows_have_one_full_list(spark):
+    vectors = {i: [float(i), 1.0] for i in range(1, 13)}
+    rows = [(0, [1.0, 0.0])] * 3 + [(100, [1.0, 0.0]), (100, [-1.0, 0.0])] + list(vectors.items())
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in top_k(spark, df, "vec_id % 100 = 0", k=6).select("query_id", "rank", "vec_id").collect()]
+    nearest = [(n + 1, 12 - n) for n in range(6)]
+    assert sorted(g[1:] for g in got if g[0] == 0) == nearest
+    # Of two vectors under one vec_id, each has a list: one finds the largest, one the smallest.
+    farthest = [(1, 0), (2, 0), (3, 0), (4, 1), (5, 2), (6, 3)]
+    assert sorted(g[1:] for g in got if g[0] == 100) == sorted(nearest + farthest)
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(archive, "FRAME_BYTES", 2000)
     big = "é" * 300
