@@ -9,7 +9,11 @@ queries once per phase:
 2. The cutoff goes back to all blocks.  A vector whose partial score stays
    below cutoff / slices in every slice cannot reach the cutoff; all others are
    collected.
-3. Only their scores are resolved, and a block returns its k best of them.
+3. A block returns the k best of them.
+
+Both passes compute every score: a block's partial scores are dense matrix
+products, and their sum is the score.  The cutoff spares the ranking and the
+exchange of entries that cannot be among the best, not their scoring.
 """
 
 from collections.abc import Iterator
