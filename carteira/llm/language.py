@@ -42,6 +42,9 @@ def ngram_counts(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
+    """``weights`` has a column per language; one language alone is weighed
+    against a second column, which stands for none."""
+
     languages: list[str]
     rarity: np.ndarray
     weights: np.ndarray
@@ -58,7 +61,7 @@ class LanguageModel:
             return UNKNOWN, 0.0
         index, values = self.vector(ngram_counts(text))
         chances = probabilities(values @ self.weights[index] / self.temperature)
-        best = int(chances.argmax())
+        best = int(chances[:len(self.languages)].argmax())
         return self.languages[best], float(chances[best])
 
 
@@ -129,7 +132,6 @@ def train(labelled: DataFrame, sample_rows: int = 4000, epochs: int = 3, seed: i
     if checked:
         model.temperature = _temperature(
             np.array([values @ model.weights[index] for index, values, _ in checked]), np.array(labels[::5]))
-    model.weights = model.weights[:, :len(languages)]
     return model
 
 
@@ -154,9 +156,12 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
 def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text the model places with a score of ``least``.
 
+    With three languages or fewer an undecided text may score as much, so the
+    score must also be a fifth above an even chance.
     Other columns pass through, whatever their names; none is read.
     """
     names = [c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
     placed = identify(docs.toDF(*names), model, names)
+    least = max(least, 1.2 / max(1, model.weights.shape[1]))
     return (placed.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
             .select(*names).toDF(*docs.columns))
