@@ -67,16 +67,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits): each document's fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, numbers: list[str] | None = None) -> DataFrame:
+    """(doc_id, bits): each document's fingerprint as a signed long, with the
+    columns ``numbers`` of longs."""
+    names = ["doc_id", *(numbers or [])]
 
     def work(batches):
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield {"doc_id": batch["doc_id"], "bits": found.view(np.int64)}
+            yield {name: batch[name] for name in names} | {"bits": found.view(np.int64)}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
-                       "doc_id long, bits long", work)
+    return map_batches(docs.select(*[F.col(name).cast("long") for name in names], F.col("text").cast("string")),
+                       ", ".join(f"{name} long" for name in [*names, "bits"]), work)
 
 
 def _byte(bits: Column, position: int) -> Column:
@@ -131,10 +133,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, shingle_words: int = 3,
                         max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without those whose group has a smaller doc_id.
+    """One row of ``docs`` for every group: that with the smallest doc_id.
 
-    Rows with a null doc_id stay.
+    A null doc_id comes last.  Of rows with equal or null doc_ids one stays;
+    which of them is open.
     """
-    copies = (near_duplicates(spark, docs, shingle_words, max_bits)
-              .where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(keep(spark, copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    # Every row has a number of its own, written down so that it stays the same.
+    rows = keep(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                "numbered-documents")
+    marked = keep(spark, fingerprints(rows.select("row", "doc.doc_id", "doc.text"), shingle_words, ["row"]),
+                  "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    nodes = keep(spark, marked.groupBy("bits").agg(F.min("row").alias("node"), F.min(place).alias("first")),
+                 "fingerprint-nodes")
+    groups = connected_components(links(nodes, max_bits))
+    grouped = nodes.join(groups, "node", "left").select(
+        "bits", "first", F.coalesce("component", "node").alias("group"))
+    firsts = grouped.groupBy("group").agg(F.min("first").alias("kept"))
+    kept = grouped.join(firsts, "group").select("bits", F.col("kept.row").alias("kept"))
+    copies = keep(spark, marked.join(kept, "bits").where("row <> kept").select("row"), "near-copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keep the document with the smallest id."""
+    """Of every group of near duplicates, keep one row, of the smallest id."""
     return near_dedup.keep_first_of_group(spark, docs)
 
 

@@ -46,7 +46,9 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, corpus):
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, gone):
         kept = stage(spark, docs, corpus)
         assert kept.columns == docs.columns
-        assert ids(kept) == [i for i in every if i not in dropped]
+        left = [i for i in every if i not in dropped]
+        # Document 7 stands in the table twice, which is a duplicate too.
+        assert ids(kept) == (sorted(set(left)) if stage is corpus_pipeline.drop_near_duplicates else left)
     # Without the one text that outweighs all others, a part is left out.
     even = docs.where("doc_id is null or doc_id <> 203")
     mixed = corpus_pipeline.mix_to_weights(spark, even, corpus)
