@@ -1,6 +1,7 @@
 """Shards along a Hilbert curve over document metadata.
 
-Every dimension is quantised into at most 2**order steps by its own quantiles.
+Every dimension is quantised into at most 2**order steps by its own quantiles,
+text by those of its whole values.
 The steps are coordinates of a cell of a cube, cells are ordered along a
 Hilbert curve, and the ordered rows are cut into runs.  Neighbours on the curve
 are neighbours in every dimension, so a shard's minimum and maximum of each
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carteira.llm.batches import keep
+
 #: Rows ranked in one window partition, on average.
 SLICE_ROWS = 4096
 
@@ -55,26 +58,41 @@ def hilbert_index(coordinates: list[Column], order: int) -> Column:
         lambda state: state["index"])
 
 
-def _number(docs: DataFrame, name: str) -> Column:
-    """A column as a number in the same order: text by its first six bytes."""
-    if isinstance(docs.schema[name].dataType, T.NumericType):
-        return F.col(f"`{name}`").cast("double")
-    digits = F.substring(F.hex(F.col(f"`{name}`").cast("string").cast("binary")), 1, 12)
-    return F.conv(F.rpad(digits, 12, "0"), 16, 10).cast("double")
+def _text_cuts(docs: DataFrame, name: str, steps: int) -> list[str]:
+    """The whole values at the ``steps`` - 1 inner quantiles of a column's rows.
+
+    Rows are counted per distinct value; ranges of values are added up side by
+    side, so that a column of long unique texts is never sorted in one task.
+    """
+    values = docs.select(F.col(f"`{name}`").cast("string").alias("value")).where("value is not null")
+    counts = keep(docs.sparkSession, values.groupBy("value").agg(F.count("*").alias("n"))
+                  .repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("part").agg(F.sum("n").alias("rows"))
+    total = parts.agg(F.sum("rows")).first()[0] or 0
+    starts = parts.select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    ranked = counts.join(F.broadcast(starts), "part").select(
+        "value", (F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))).alias("rank"))
+    return [c for c in ranked.agg(*[F.min(F.when(F.col("rank") * steps >= i * total, F.col("value")))
+                                    for i in range(1, steps)]).first() if c is not None]
 
 
 def _cells(docs: DataFrame, dimensions: list[str], order: int) -> Column:
     """Curve position of a row's cell.  Nulls take the first step."""
-    numbers = {name: _number(docs, name) for name in dimensions}
     steps = 2 ** order
+    numeric = [name for name in dimensions if isinstance(docs.schema[name].dataType, T.NumericType)]
+    values = {name: F.col(f"`{name}`").cast("double" if name in numeric else "string") for name in dimensions}
     shares = [i / steps for i in range(1, steps)]
-    cuts = docs.agg(*[F.percentile_approx(v, shares, 10000) for v in numbers.values()]).first()
+    cuts = dict(zip(numeric, docs.agg(*[F.percentile_approx(values[name], shares, 10000)
+                                        for name in numeric]).first())) if numeric else {}
+    cuts |= {name: _text_cuts(docs, name, steps) for name in dimensions if name not in numeric}
 
-    def step(number: Column, found: list | None) -> Column:
-        limits = F.array(*[F.lit(float(c)) for c in sorted(set(found or []))])
-        return F.when(number.isNull(), 0).otherwise(F.size(F.filter(limits, lambda c: c < number)))
+    def step(value: Column, found: list | None) -> Column:
+        # Each comparison stands alone: an array of no limits would have no type.
+        below = [(F.lit(c) < value).cast("int") for c in sorted(set(found or []))]
+        return F.when(value.isNull(), 0).otherwise(sum(below, F.lit(0)))
 
-    return hilbert_index([step(n, found) for n, found in zip(numbers.values(), cuts)], order)
+    return hilbert_index([step(values[name], cuts[name]) for name in dimensions], order)
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 16,

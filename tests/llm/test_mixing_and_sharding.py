@@ -44,6 +44,12 @@ def test_the_curve_visits_each_cell_once_and_moves_one_step(spark):
     assert all(sum(abs(a - b) for a, b in zip(p[1:], q[1:])) == 1 for p, q in zip(path, path[1:]))
 
 
+def test_text_with_a_common_beginning_is_told_apart(spark):
+    docs = spark.createDataFrame([(i, f"https://site{i % 8}.example/") for i in range(800)], "doc_id long, source string")
+    got = hilbert_shards(docs, ["source"], shards=8).select("shard", "source").distinct().collect()
+    assert sorted(map(tuple, got)) == [(i, f"https://site{i}.example/") for i in range(8)]
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 10}", i * 7 % 100, "old") for i in range(1000)]
     docs = spark.createDataFrame([*rows, (None, None, None, "old"), (5, "hot", 35, "old")],
