@@ -13,6 +13,9 @@ decontaminate   passages that copy or paraphrase benchmark items
 personal_data   personal data spans, with weakly supervised additions
 mixing          choosing documents to meet target weights of a source tree
 sharding        shards along a Hilbert curve over document metadata
+set_join        near duplicates by similarity of whole shingle sets
+ranked_search   the best-matching documents of every query text, exactly
+source_audit    how far the sources of a language differ, and by which words
 queries         the jobs above over a folder of tables
 """
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import (archive, decontaminate, language, masked_lm, mixing, near_dedup,
-                          personal_data, sharding, top_k, toxicity)
+from carteira.llm import (archive, decontaminate, language, masked_lm, mixing, near_dedup, personal_data,
+                          ranked_search, set_join, sharding, source_audit, top_k, toxicity)
 from carteira.workspace import new_work_dir
 
 
@@ -109,3 +109,21 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
               for kind in personal_data.BASE]
     return found.select("doc_id", *counts, F.sha2(text("base").cast("binary"), 256).alias("base_sha256"),
                         text("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by shared three-word shingles, 85 in a hundred or
+    more; the first document of a group is kept."""
+    found = set_join.near_duplicate_sets(spark, _table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(spark, _table(spark, tables_dir, "documents"),
+                                        _table(spark, tables_dir, "benchmark"), k=50)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return source_audit.audit_sources(spark, _table(spark, tables_dir, "documents"))
