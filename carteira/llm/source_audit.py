@@ -159,8 +159,9 @@ def _compare_sources(table: pa.Table) -> pa.Table:
     # Pairs inside one block belong to the piece of that block alone.
     apart = (numbers[one] // SOURCES != numbers[other] // SOURCES) | (low == high)
     one, other = one[apart], other[apart]
-    return pa.table({"lang": [table["lang"][0].as_py()] * len(one), "number": numbers[one], "other": numbers[other],
-                     "value": sums[one, other], "n_terms": np.full(len(one), n_terms, np.int64)})
+    lang = pa.array([table["lang"][0].as_py()] * len(one), pa.string())
+    return pa.table({"lang": lang, "number": numbers[one], "other": numbers[other], "value": sums[one, other],
+                     "n_terms": np.full(len(one), n_terms, np.int64)})
 
 
 def pair_distances(groups: DataFrame, counts: DataFrame) -> DataFrame:
