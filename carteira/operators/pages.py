@@ -6,16 +6,17 @@ kept when each exists, has status 200, a body that parses as a JSON object
 and a non-empty ``results`` array, and page k+1 is absent or fails.  Later
 pages are dropped even if good.
 
-A run holds one index's pages, a handful.  Landed pages are dealt by run once;
-removing repeated rows and finding the page that stops the walk share that
-shuffle, and every body is parsed once.
+The walk is decided from narrow rows: every page is judged where it is read, and
+one aggregate by page and one by run find where each run stops.  Only the kept
+pages' bodies are shuffled, by run and page, to count repeated rows once; a run
+with a large share of all pages is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carteira.functions.json import is_json_object, number_text
-from carteira.schemas import API_FIELDS, PAGE_BODY
+from carteira.functions.json import STRICT_JSON, is_json_object, number_text
+from carteira.schemas import API_FIELDS, PAGE_ITEM
 
 # A JSON number, as the JSON grammar defines it.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -33,51 +34,70 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["run_id", "page_number"])
 
 
-def parse_body(body: str = "body"):
-    """(is_object, results) of a page body; results hold numbers as text (see
-    :func:`carteira.functions.json.number_text`)."""
-    is_object = is_json_object(body)
+def marked_results(body: str = "body") -> Column:
+    """The ``results`` array of a page body, each element as JSON text in which
+    the API fields' numbers are marked; NULL if it is absent or no array."""
     quoted = F.regexp_replace(F.col(body), _NUMERIC_FIELD, r'$1"\\u0001$2"')
-    results = F.when(is_object, F.from_json(quoted, PAGE_BODY)["results"])
+    return F.from_json(quoted, "results array<string>", STRICT_JSON)["results"]
 
-    def as_sent(text):
-        return F.when(text.startswith(_NUMBER_MARK), number_text(F.substring(text, 2, 1 << 30))).otherwise(text)
 
-    return is_object, F.transform(results, lambda item: F.when(item.isNotNull(), F.struct(
-        *[as_sent(item[f]).alias(f) for f in API_FIELDS])))
+def api_fields(element: str) -> list[Column]:
+    """The API fields of one element (see :func:`marked_results`) as text.
+
+    Strings stay as sent, numbers take the form of
+    :func:`carteira.functions.json.number_text`, objects and arrays are compact
+    JSON.  All are NULL for an element that is no object.
+    """
+    item = F.from_json(element, PAGE_ITEM, STRICT_JSON)
+
+    def as_sent(text: Column) -> Column:
+        return (F.when(text.startswith(_NUMBER_MARK), number_text(F.substring(text, 2, 1 << 30)))
+                .when(text.rlike(r"^[\[{]"), F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")).otherwise(text))
+
+    return [as_sent(item[f]).alias(f) for f in API_FIELDS]
+
+
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """Every distinct landed page without its body: ``n_results``, and the
+    ``fault`` that would stop a walk there."""
+    judged = pages.select("run_id", "index_code", "run_date", "page_number", "status",
+                          is_json_object("body").alias("_is_object"), F.size(marked_results()).alias("_size"))
+    fault = (F.when(F.col("status") != 200, F.lit("error_status"))
+             .when(~F.col("_is_object"), F.lit("unparseable"))
+             .when(F.coalesce("_size", F.lit(-1)) <= 0, F.lit("end")))
+    n_results = F.when(F.col("_is_object") & (F.col("_size") >= 0), F.col("_size"))
+    return distinct_pages(judged.select("run_id", "index_code", "run_date", "page_number", "status",
+                                        n_results.cast("int").alias("n_results"), fault.alias("fault")))
+
+
+def stop_pages(judged: DataFrame) -> DataFrame:
+    """(run_id, stop_page): the first page from 1 on that is absent or faulty."""
+    def seen(number: Column, landed: bool, bad: Column) -> Column:
+        return F.struct(number.alias("page"), F.lit(landed).alias("landed"), bad.alias("bad"))
+
+    # A page vouches for itself; it and the start ask for the next one.
+    p, fine = F.col("page_number"), F.lit(False)
+    asked = F.explode(F.array(seen(p, True, F.col("fault").isNotNull()), seen(p + 1, False, fine),
+                              seen(F.lit(1), False, fine))).alias("s")
+    pages = (judged.select("run_id", asked).where("s.page >= 1").groupBy("run_id", F.col("s.page").alias("page"))
+             .agg(F.bool_or("s.landed").alias("landed"), F.bool_or("s.bad").alias("bad")))
+    return pages.where("bad or not landed").groupBy("run_id").agg(F.min("page").alias("stop_page"))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Every distinct landed page with ``kept``, ``reason``, ``n_results``
-    and its parsed ``results``, plus the run's ``stop_page``.
+    """Every distinct landed page with ``kept``, ``reason`` and ``n_results``,
+    plus the run's ``stop_page``.
 
     reason is 'kept'; for the page that stops the walk 'error_status',
     'unparseable' or 'end'; 'after_stop' for later pages and for every page
     beyond an absent page number.
     """
-    is_object, results = parse_body()
-    pages = distinct_pages(pages.repartition("run_id")).select(
-        "*", is_object.alias("_is_object"), results.alias("results"))
-    n_results = F.size("results")
-    page_fault = (F.when(F.col("status") != 200, F.lit("error_status"))
-                  .when(~F.col("_is_object"), F.lit("unparseable"))
-                  .when(F.col("results").isNull() | (n_results <= 0), F.lit("end")))
-    p = F.col("page_number")
-    run = Window.partitionBy("run_id")
-    # Pages from 1 on are numbered without a gap as long as their place in the
-    # run equals their number.
-    place = F.sum((p >= 1).cast("int")).over(run.orderBy("page_number"))
-    pages = pages.withColumn("_fault", page_fault).withColumn("_place", place)
-    first_absent = F.coalesce(F.max(F.when((p >= 1) & (p == F.col("_place")), p)).over(run), F.lit(0)) + 1
-    first_bad = F.min(F.when((p >= 1) & F.col("_fault").isNotNull(), p)).over(run)
+    judged, p = judge_pages(pages), F.col("page_number")
     reason = (F.when((p >= 1) & (p < F.col("stop_page")), F.lit("kept"))
-              .when(p == F.col("stop_page"), F.col("_fault"))
+              .when(p == F.col("stop_page"), F.col("fault"))
               .otherwise(F.lit("after_stop")))
-    return (pages.withColumn("stop_page", F.least(first_absent, first_bad))
-            .withColumn("reason", reason)
-            .withColumn("kept", F.col("reason") == "kept")
-            .withColumn("n_results", F.when(F.col("results").isNotNull(), n_results).cast("int"))
-            .drop("_is_object", "_fault", "_place"))
+    return (judged.join(stop_pages(judged), "run_id").withColumn("reason", reason)
+            .withColumn("kept", F.col("reason") == "kept").drop("fault"))
 
 
 def leading_pages(pages: DataFrame) -> DataFrame:
@@ -86,24 +106,15 @@ def leading_pages(pages: DataFrame) -> DataFrame:
         "run_id", "page_number", "status", "kept", "reason", "n_results")
 
 
-def flatten_classified(classified: DataFrame) -> DataFrame:
-    """Records of the kept pages, in order, fields as raw text."""
-    kept = classified.where(F.col("kept"))
-    exploded = kept.select(
-        "run_id", "index_code", "run_date", "page_number", "fetched_at",
-        F.posexplode("results").alias("position", "item"))
-    return exploded.select(
-        "run_id", "index_code", "run_date", "page_number",
-        F.col("position").cast("int").alias("position"),
-        *[F.col("item")[f].alias(f) for f in API_FIELDS],
-    )
-
-
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per element of ``results`` of every kept page.
 
     Columns: run_id, index_code, run_date, page_number, position (0-based)
-    and the API fields cod, asset, type, theoricalQty, part as sent (JSON
-    numbers keep their literal text; null or absent fields are NULL).
+    and the API fields cod, asset, type, theoricalQty, part as text (see
+    :func:`api_fields`; null or absent fields are NULL).
     """
-    return flatten_classified(classify_pages(pages))
+    place = ["run_id", "index_code", "run_date", "page_number"]
+    kept = pages.select(*place, "body").join(stop_pages(judge_pages(pages)), "run_id").where(
+        (F.col("page_number") >= 1) & (F.col("page_number") < F.col("stop_page")))
+    elements = distinct_pages(kept).select(*place, F.posexplode(marked_results()).alias("position", "_element"))
+    return elements.select(*place, F.col("position").cast("int").alias("position"), *api_fields("_element"))

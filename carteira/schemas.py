@@ -74,7 +74,6 @@ TABLE_SCHEMAS = {
 # that numbers keep the form the API sent; cleaning types them later.
 API_FIELDS = ("cod", "asset", "type", "theoricalQty", "part")
 PAGE_ITEM = T.StructType([T.StructField(f, T.StringType()) for f in API_FIELDS])
-PAGE_BODY = T.StructType([T.StructField("results", T.ArrayType(PAGE_ITEM))])
 
 # Object-created notification, reduced to the fields the jobs read.
 NOTIFICATION = T.StructType([
