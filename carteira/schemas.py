@@ -99,6 +99,16 @@ INGESTED_RECORD = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
+# A stored collection run, as the manifest of the run store lists it.
+RUN_MANIFEST = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("index_code", T.StringType()),
+    T.StructField("anomesdia", T.DateType()),
+    T.StructField("n_records", T.LongType()),
+    T.StructField("last_fetched_at", T.TimestampType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
 REFINED = T.StructType([
     T.StructField("index_code", T.StringType()),
     T.StructField("anomesdia", T.DateType()),

@@ -11,11 +11,13 @@ runs unchanged on a live store:
   i.e. a distributed file listing.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carteira.schemas import RAW_COLUMNS
+from carteira.sources.listing import newest_first
 
 RAW_FILE = T.StructType([
     T.StructField("codigo", T.StringType()),
@@ -44,6 +46,19 @@ def read_raw_store(spark: SparkSession, root: str, paths: list[str] | None = Non
         *[c for c in RAW_COLUMNS if c not in ("source_file", "file_modified_at")])
 
 
+def newest_file(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest data file of one folder (ties to the smallest), None if
+    there is none; no other folder is listed."""
+    try:
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+                 .select("path", "modificationTime"))
+    except AnalysisException as error:  # no folder for that day
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return files.agg(newest_first("modificationTime", "path")["name"]).first()[0]
+
+
 def list_objects(spark: SparkSession, root: str, bucket: str = "") -> DataFrame:
     """Every file below ``root`` as a listing (object_key relative to
     ``root``'s parent, bucket, size_bytes, last_modified, etag NULL)."""
