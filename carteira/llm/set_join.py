@@ -7,9 +7,9 @@ reaches a threshold.  The join finds them in three steps:
    as often as they are similar.  Every tree sends a set down the paths of its
    chosen values.  Where a node is small, its sets are compared with each other
    by sketch; where it is large, it branches again by further values.  Several
-   independent trees bring the recall to its target.  A node that branching
-   does not split, such as thousands of edits of one text, becomes one group of
-   candidates as a whole, so nothing is dropped at any size.
+   independent trees bring the recall to its target.  A large node of close
+   copies, such as thousands of edits of one text, would not split; it becomes
+   one group of candidates as a whole, so nothing is dropped at any size.
 2. *Groups.*  Candidate links join sets into groups.  All links lie inside them.
 3. *Confirmation.*  Within a group, sets are compared in full.  A large group is
    dealt in slices that share a few core members, so n copies cost about n.  Only
@@ -20,15 +20,17 @@ Equal sets count once, so a text copied a million times costs one entry.  A
 shingle is represented by its 64-bit hash.
 """
 
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.llm.batches import keep, map_batches
+from carteira.llm.bit_map import bit_map, in_map
 from carteira.operators.graph import connected_components
 
 #: Values in a sketch, and the bytes that each takes there.
@@ -37,9 +39,10 @@ VALUES, WIDTH = 64, 2
 LEVELS, BRANCHES = 4, 3
 #: Sets in a node that are compared with each other; sets in a slice of a group,
 #: the shingles these may have, and the members that all slices share.
-NODE, SLICE, SLICE_SHINGLES, CORE = 256, 512, 2_000_000, 48
-#: A node that keeps this share of the one above it holds close copies.
-CLOSE = 0.6
+NODE, SLICE, SLICE_SHINGLES, CORE = 2048, 512, 2_000_000, 48
+#: A large node is close if this part of its sets' values repeat others, by the
+#: first few values of their sketches; branching would not split it.
+CLOSE, PROBES = 0.6, 4
 
 _random = np.random.default_rng(20)
 _XOR = _random.integers(0, 1 << 63, VALUES, dtype=np.uint64)
@@ -127,32 +130,41 @@ def _near_sketches(nodes: DataFrame, least: int) -> DataFrame:
     return map_batches(nodes.select("members"), "src long, dst long", work)
 
 
+def _value(sketch: str, place) -> Column:
+    return F.substr(sketch, (F.lit(place) if isinstance(place, int) else place) * WIDTH + 1, F.lit(WIDTH))
+
+
+def judge_nodes(large: DataFrame) -> DataFrame:
+    """(path, first, close) of every large node: its first set, and whether its
+    sets have few different values, as close copies do."""
+    different = sum(F.approx_count_distinct(_value("sketch", place)) for place in range(PROBES)) / PROBES
+    return large.groupBy("path").agg(F.min("node").alias("first"),
+                                     (different < (1 - CLOSE) * F.count("*")).alias("close"))
+
+
 def candidate_links(spark: SparkSession, sets: DataFrame, trees: int, least: int) -> DataFrame:
     """(src, dst) that connect all sets (node, paths, sketch) likely to be near."""
-    entries = sets.select(F.explode("paths").alias("path"), "node", "sketch", F.lit(None).cast("long").alias("above"))
+    entries = sets.select(F.explode("paths").alias("path"), "node", "sketch")
     span = (VALUES - trees) // (LEVELS - 1)
     links = []
     for level in range(1, LEVELS + 1):
-        sizes = entries.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
-        small = (entries.join(sizes.where(F.col("size") <= NODE), "path").groupBy("path")
-                 .agg(F.collect_list(F.struct("node", "sketch")).alias("members")))
+        crowded = keep(spark, entries.groupBy("path").count().where(F.col("count") > NODE).select("path"), "large-nodes")
+        small = (entries.join(crowded, "path", "left_anti").groupBy("path")
+                 .agg(F.collect_list(F.struct("node", "sketch")).alias("members")).where(F.size("members") > 1))
         links.append(keep(spark, _near_sketches(small, least), "sketch-links"))
-        large = keep(spark, entries.join(sizes.where(F.col("size") > NODE), "path"), "large-nodes")
-        if large.isEmpty():
+        if crowded.isEmpty():
             break
-        close = F.lit(True) if level == LEVELS else F.coalesce(F.col("size") > CLOSE * F.col("above"), F.lit(False))
+        nodes = keep(spark, judge_nodes(entries.join(crowded, "path")), "judged-nodes")
+        large = keep(spark, entries.join(nodes, "path"), "large-node-sets")
+        close = F.lit(True) if level == LEVELS else F.col("close")
         links.append(large.where(close).select(F.col("first").alias("src"), F.col("node").alias("dst")))
         # Each branch reads another value of the sketch, the same for a whole node.
         places = [F.pmod(F.xxhash64("path") + branch * (span // BRANCHES), F.lit(span)).cast("int")
                   + trees + span * (level - 1) for branch in range(BRANCHES)]
-        children = F.array(*[F.xxhash64("path", F.lit(branch), F.expr("sketch").substr(place * WIDTH + 1, F.lit(WIDTH)))
+        children = F.array(*[F.xxhash64("path", F.lit(branch), _value("sketch", place))
                              for branch, place in enumerate(places)])
-        entries = large.where(~close).select(F.explode(children).alias("path"), "node", "sketch",
-                                             F.col("size").alias("above"))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    return found
+        entries = keep(spark, large.where(~close).select(F.explode(children).alias("path"), "node", "sketch"), "branches")
+    return reduce(DataFrame.unionByName, links)
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -207,6 +219,20 @@ def _join_slice(shingle_words: int, percent: int):
 LINKS = "src long, dst long, open boolean, `group` long, slices long"
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the documents whose id may be in ``ids``; a map of fixed size
+    keeps most others out of the join that follows."""
+    wanted = bit_map(ids.select(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+
+    def run(batches):
+        for batch in batches:
+            keys = ["" if i is None else str(i) for i in batch["id"].to_pylist()]
+            yield batch.filter(pa.array(in_map(wanted, [key.encode() for key in keys])))
+
+    return docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).mapInArrow(
+        run, "id long, text string")
+
+
 def confirmed_links(spark: SparkSession, docs: DataFrame, sets: DataFrame, groups: DataFrame,
                     shingle_words: int, percent: int) -> DataFrame:
     """(src, dst) connecting exactly the sets that full comparison links, within
@@ -215,8 +241,7 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, sets: DataFrame, group
         groups.withColumnRenamed("component", "group"), "node"), "candidates")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.greatest(
         F.ceil(F.count("*") / SLICE), F.ceil(F.sum("n_shingles") / SLICE_SHINGLES)).alias("slices"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    members = keep(spark, texts.join(members.join(sizes, "group"), F.col("id").eqNullSafe(F.col("doc_id")))
+    members = keep(spark, _texts_of(docs, members).join(members.join(sizes, "group"), F.col("id").eqNullSafe(F.col("doc_id")))
                    .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
                    .select("group", "slices", "slice", "size", "node", "digest", "text"), "candidate-texts")
     core = (F.col("slices") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), "size") < CORE)

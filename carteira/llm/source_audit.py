@@ -17,18 +17,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carteira.llm.batches import keep, map_batches
+from carteira.llm.bit_map import BITS, bit_map, in_map
 
 #: ASCII characters but letters part terms.
 LETTER_BYTES = bytes(b if chr(b).isalpha() else 32 for b in range(128)) + bytes(range(128, 256))
 #: Bytes of the first prefixes; every pass doubles them.
 FIRST_LENGTH = 6
-#: Bits of the map of survivors, as a power of two (8 MB).
-MAP_BITS = 26
+#: Bits of the map of survivors, as a power of two.
+MAP_BITS = BITS
 #: Counters a task holds before it passes them on.
 HELD = 500_000
 #: Sources and terms that are compared in one piece.
@@ -41,21 +41,14 @@ def terms_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().translate(LETTER_BYTES).split()
 
 
-def _bit_map(keys: DataFrame) -> np.ndarray:
-    """Fixed-size bit map of the rows (lang, key)."""
-    spot = F.shiftrightunsigned(F.xxhash64(F.concat(F.encode("lang", "UTF-8"), F.lit(b"\0"), F.col("key"))), 64 - MAP_BITS)
-    bits = (keys.select(F.shiftrightunsigned(spot, 6).alias("word"), spot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-            .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow())
-    found = np.zeros(1 << (MAP_BITS - 6), np.int64)
-    found[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    return found.view(np.uint8)
+def _marked(lang: str, terms: list[bytes]) -> list[bytes]:
+    """Terms as keys of a bit map for all languages."""
+    head = lang.encode("utf-8", "surrogatepass") + b"\0"
+    return [head + term for term in terms]
 
 
-def _in_map(bits: np.ndarray, lang: str, keys: list[bytes]) -> np.ndarray:
-    """Whether each key may be in the map."""
-    head = lang.encode("utf-8", "surrogatepass") + b"\0"
-    spots = np.fromiter((xxhash.xxh64_intdigest(head + key, 42) for key in keys), np.uint64, len(keys)) >> np.uint64(64 - MAP_BITS)
-    return bits[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8) & 1 == 1
+def _map_of(terms: DataFrame, column: str) -> np.ndarray:
+    return bit_map(terms.select(F.concat(F.encode("lang", "UTF-8"), F.lit(b"\0"), column)), MAP_BITS)
 
 
 def _count_prefixes(docs: DataFrame, shorter: int, length: int, alive: np.ndarray | None) -> DataFrame:
@@ -66,7 +59,7 @@ def _count_prefixes(docs: DataFrame, shorter: int, length: int, alive: np.ndarra
         for lang, counter in counted.items():
             keys = list(counter)
             if alive is not None:
-                held = _in_map(alive, lang, [key[:shorter] for key in keys])
+                held = in_map(alive, _marked(lang, [key[:shorter] for key in keys]))
                 keys = [key for key, is_held in zip(keys, held) if is_held]
             out["lang"] += [lang] * len(keys)
             out["key"] += [key[:length] for key in keys]
@@ -99,18 +92,18 @@ def vocabulary(spark: SparkSession, docs: DataFrame, least_docs: int) -> DataFra
         longer = common.where("more")
         if longer.isEmpty():
             return reduce(DataFrame.unionByName, kept)
-        alive, shorter, length = _bit_map(longer), length, 2 * length
+        alive, shorter, length = _map_of(longer, "key"), length, 2 * length
 
 
 def _count_terms(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(lang, source, term, count) for the terms of ``words`` (lang, term)."""
-    wanted = _bit_map(words.withColumnRenamed("term", "key"))
+    wanted = _map_of(words, "term")
 
     def flush(counted):
         out = {"lang": [], "source": [], "term": [], "count": []}
         for (lang, source), counter in counted.items():
             terms = list(counter)
-            terms = [term for term, held in zip(terms, _in_map(wanted, lang, terms)) if held]
+            terms = [term for term, held in zip(terms, in_map(wanted, _marked(lang, terms))) if held]
             out["lang"] += [lang] * len(terms)
             out["source"] += [source] * len(terms)
             out["term"] += terms
