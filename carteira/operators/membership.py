@@ -5,6 +5,8 @@ per index and calendar day, so the rows of one (index, code) are few, and its
 row of the day before is the one that precedes it.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +105,14 @@ def snapshot_gaps(rows: DataFrame) -> DataFrame:
                        (F.date_diff("_next", "anomesdia") - 1).cast("int").alias("n_days"))
 
 
+def expected_days(registry: DataFrame, first: date, last: date) -> DataFrame:
+    """(index_code, anomesdia): the days from ``first`` to ``last`` on which each
+    registered index is tracked."""
+    lo = F.greatest(F.col("listed_since"), F.lit(first))
+    hi = F.least(F.coalesce(F.col("delisted_on"), F.lit(last)), F.lit(last))
+    return registry.where(lo <= hi).select("index_code", F.explode(F.sequence(lo, hi)).alias("anomesdia"))
+
+
 def missing_runs(registry: DataFrame, rows: DataFrame) -> DataFrame:
     """Expected (index_code, day) of the registry that the raw store lacks.
 
@@ -113,12 +123,8 @@ def missing_runs(registry: DataFrame, rows: DataFrame) -> DataFrame:
     if first is None:
         return registry.where(F.lit(False)).select(
             "index_code", F.lit(None).cast("date").alias("anomesdia"))
-    lo = F.greatest(F.col("listed_since"), F.lit(first))
-    hi = F.least(F.coalesce(F.col("delisted_on"), F.lit(last)), F.lit(last))
-    expected = (registry.where(lo <= hi)
-                .select("index_code", F.explode(F.sequence(lo, hi)).alias("anomesdia")))
     present = rows.select(*PARTITION).distinct()
-    return expected.join(present, PARTITION, "left_anti")
+    return expected_days(registry, first, last).join(present, PARTITION, "left_anti")
 
 
 def index_turnover_monthly(snap: DataFrame, changes: DataFrame) -> DataFrame:
