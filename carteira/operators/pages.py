@@ -34,11 +34,15 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["run_id", "page_number"])
 
 
+def _results(body: Column | str) -> Column:
+    return F.from_json(body, "results array<string>", STRICT_JSON)["results"]
+
+
 def marked_results(body: str = "body") -> Column:
     """The ``results`` array of a page body, each element as JSON text in which
     the API fields' numbers are marked; NULL if it is absent or no array."""
     quoted = F.regexp_replace(F.col(body), _NUMERIC_FIELD, r'$1"\\u0001$2"')
-    return F.from_json(quoted, "results array<string>", STRICT_JSON)["results"]
+    return _results(quoted)
 
 
 def api_fields(element: str) -> list[Column]:
@@ -61,7 +65,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     """Every distinct landed page without its body: ``n_results``, and the
     ``fault`` that would stop a walk there."""
     judged = pages.select("run_id", "index_code", "run_date", "page_number", "status",
-                          is_json_object("body").alias("_is_object"), F.size(marked_results()).alias("_size"))
+                          is_json_object("body").alias("_is_object"), F.size(_results("body")).alias("_size"))
     fault = (F.when(F.col("status") != 200, F.lit("error_status"))
              .when(~F.col("_is_object"), F.lit("unparseable"))
              .when(F.coalesce("_size", F.lit(-1)) <= 0, F.lit("end")))
