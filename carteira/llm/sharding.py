@@ -10,6 +10,9 @@ column stay close together and readers skip shards on any of them.
 Positions come from counts: rows per cell and per slice of a cell are added up
 along the curve, and only rows of one slice are ranked together.  A cell that
 holds a third of all rows is spread over as many slices as it needs.
+
+The result's partitions are stretches of the curve within one shard, in its order.
+Written as they are, each file holds rows of one shard only.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,8 @@ from carteira.llm.batches import keep
 
 #: Rows ranked in one window partition, on average.
 SLICE_ROWS = 4096
+#: Rows of one partition of the result, at most.
+FILE_ROWS = 1 << 16
 
 
 def hilbert_index(coordinates: list[Column], order: int) -> Column:
@@ -128,5 +133,9 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 16,
               .withColumn("shard_no", F.expr(f"position * {shards} div {max(total, 1)}")))
     first = F.expr(f"(shard_no * {total} + {shards - 1}) div {shards}")
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
-    return placed.select(*kept, F.col("shard_no").cast("int").alias("shard"),
-                         (F.col("position") - first).alias("slot"))
+    result = placed.select(*kept, F.col("shard_no").cast("int").alias("shard"),
+                           (F.col("position") - first).alias("slot"))
+    shard_rows = max(1, -(-total // shards))
+    files = -(-shard_rows // FILE_ROWS)
+    return result.repartitionById(
+        shards * files, F.expr(f"int(shard * {files} + slot * {files} div {shard_rows})")).sortWithinPartitions("slot")

@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from carteira.llm import sharding
 from carteira.llm.mixing import leaf_budgets, mix
 from carteira.llm.sharding import hilbert_index, hilbert_shards
 
@@ -62,3 +64,15 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sorted(hilbert_shards(docs.limit(3), ["size"], shards=7).columns) == ["doc_id", "shard", "size", "slot", "source"]
     assert hilbert_shards(docs.limit(0), ["source", "size"]).count() == 0
+
+
+def test_files_hold_one_shard_and_few_match_a_filter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "FILE_ROWS", 150)
+    docs = spark.range(3200).selectExpr("id AS doc_id", "concat('s', 10 + id % 16) AS source", "id * 37 % 1000 AS size")
+    hilbert_shards(docs, ["source", "size"], shards=16).write.parquet(str(tmp_path / "shards"))
+    files = [pq.read_table(f, partitioning=None).to_pydict() for f in (tmp_path / "shards").glob("*.parquet")]
+    files = [f for f in files if f["shard"]]
+    assert len(files) == 32 and all(len(set(f["shard"])) == 1 and f["slot"] == sorted(f["slot"]) for f in files)
+    # By its minimum and maximum, as a reader decides which files to open.
+    opened = [sum(min(f["source"]) <= source <= max(f["source"]) for f in files) for source in set(files[0]["source"])]
+    assert max(opened) <= 10
