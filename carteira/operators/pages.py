@@ -53,25 +53,33 @@ def api_fields(element: str) -> list[Column]:
     JSON.  All are NULL for an element that is no object.
     """
     item = F.from_json(element, PAGE_ITEM, STRICT_JSON)
+    return [_as_sent(item[f]).alias(f) for f in API_FIELDS]
 
-    def as_sent(text: Column) -> Column:
-        return (F.when(text.startswith(_NUMBER_MARK), number_text(F.substring(text, 2, 1 << 30)))
-                .when(text.rlike(r"^[\[{]"), F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")).otherwise(text))
 
-    return [as_sent(item[f]).alias(f) for f in API_FIELDS]
+def _as_sent(text: Column) -> Column:
+    return (F.when(text.startswith(_NUMBER_MARK), number_text(F.substring(text, 2, 1 << 30)))
+            .when(text.rlike(r"^[\[{]"), F.regexp_replace(text, r'"\\u0001([^"]*)"', "$1")).otherwise(text))
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """Every distinct landed page without its body: ``n_results``, and the
-    ``fault`` that would stop a walk there."""
+def page_codes() -> Column:
+    """The distinct ``cod`` texts of a page's records (see :func:`api_fields`)."""
+    # In two steps, so that each record is parsed once.
+    sent = F.transform(marked_results(), lambda e: F.from_json(e, PAGE_ITEM, STRICT_JSON)["cod"])
+    return F.array_distinct(F.transform(sent, _as_sent))
+
+
+def judge_pages(pages: DataFrame, **more: Column) -> DataFrame:
+    """Every distinct landed page without its body: ``n_results``, the ``fault``
+    that would stop a walk there, and ``more`` columns made from the page."""
     judged = pages.select("run_id", "index_code", "run_date", "page_number", "status",
-                          is_json_object("body").alias("_is_object"), F.size(_results("body")).alias("_size"))
+                          is_json_object("body").alias("_is_object"), F.size(_results("body")).alias("_size"),
+                          *[column.alias(name) for name, column in more.items()])
     fault = (F.when(F.col("status") != 200, F.lit("error_status"))
              .when(~F.col("_is_object"), F.lit("unparseable"))
              .when(F.coalesce("_size", F.lit(-1)) <= 0, F.lit("end")))
     n_results = F.when(F.col("_is_object") & (F.col("_size") >= 0), F.col("_size"))
     return distinct_pages(judged.select("run_id", "index_code", "run_date", "page_number", "status",
-                                        n_results.cast("int").alias("n_results"), fault.alias("fault")))
+                                        n_results.cast("int").alias("n_results"), fault.alias("fault"), *more))
 
 
 def stop_pages(judged: DataFrame) -> DataFrame:
@@ -96,7 +104,12 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     'unparseable' or 'end'; 'after_stop' for later pages and for every page
     beyond an absent page number.
     """
-    judged, p = judge_pages(pages), F.col("page_number")
+    return walk_pages(judge_pages(pages))
+
+
+def walk_pages(judged: DataFrame) -> DataFrame:
+    """:func:`classify_pages` for pages that :func:`judge_pages` has judged."""
+    p = F.col("page_number")
     reason = (F.when((p >= 1) & (p < F.col("stop_page")), F.lit("kept"))
               .when(p == F.col("stop_page"), F.col("fault"))
               .otherwise(F.lit("after_stop")))

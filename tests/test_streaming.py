@@ -5,9 +5,11 @@ import json
 from datetime import date, datetime
 
 from carteira.operators.ingest import ingest_records
+from carteira.operators.refine import refine_history
 from carteira.schemas import ARRIVAL_EVENTS, CONSTITUENT_ROWS, PORTFOLIO_PAGES
 from carteira.streaming.arrivals_stream import unique_arrivals_stream
 from carteira.streaming.ingest_stream import ingest_pages_stream
+from carteira.streaming.refine_stream import refine_on_arrival
 from carteira.streaming.totals_stream import daily_totals_stream
 from carteira.workspace import new_work_dir
 from tests.helpers import rows_of
@@ -67,6 +69,22 @@ def test_newer_file_replaces_totals_and_late_older_file_does_not(spark):
     assert (n, q, z) == (1, 10, 0) and w != w
 
 
+def test_refinement_reads_landed_rows_where_they_lie(spark):
+    work = new_work_dir(spark, "refine-stream-test")
+    landing = f"{work}/landing zone 100%41"   # a name that URLs escape
+    rows = [[raw_row("b", 6, "A", 60.0, day=2), raw_row("b", 6, "A", 60.0, day=2)],
+            [raw_row("a", 6, "A", 50.0)],                      # the day before lands later
+            [raw_row("a2", 8, "A", 40.0)], [raw_row("old", 5, "A", 1.0)]]
+    for landed in rows:
+        land(spark, landed, CONSTITUENT_ROWS, landing)
+        got = refine_on_arrival(spark, landing, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    history = refine_history(spark.createDataFrame(sum(rows, []), CONSTITUENT_ROWS))
+    assert rows_of(got) == rows_of(history) and {r.diff_part_pct for r in got.collect()} == {None, 20.0}
+    # Beside the refined table only the index of landed files is kept.
+    index = spark.read.parquet(f"{work}/out/landed_files")
+    assert set(index.columns) == {"anomesdia", "landed_file", "batch"} and index.count() == 4
+
+
 def note(key):
     return json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}}]})
 
