@@ -2,7 +2,9 @@
 
 from datetime import date
 
-from carteira.operators.pricing import index_weight_reconciliation, weight_change_causes
+from carteira.operators.performance import index_levels, index_risk_contributions
+from carteira.operators.pricing import index_weight_reconciliation, repair_failed_values, \
+    weight_change_causes
 from carteira.schemas import CONSTITUENT_PRICES
 
 MON, TUE, WED = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 6)
@@ -28,3 +30,41 @@ def test_changes_split_into_prices_and_holdings(spark):
                                   ("IDX", WED, "A", 30, None), ("IDX", WED, "B", 10, None)], HOLDINGS)
     got = sorted(tuple(r)[1:] for r in weight_change_causes(held, prices(spark)).collect())
     assert got == [(WED, "A", 25.0, 50.0, 75.0), (WED, "B", 75.0, 50.0, 25.0)]
+
+
+def traded(spark):
+    """A doubles and B halves on Tuesday; on Wednesday A falls back, C enters."""
+    closes = {("A", MON): 1.0, ("B", MON): 2.0, ("A", TUE): 2.0, ("B", TUE): 1.0, ("A", WED): 1.0, ("C", WED): 9.0}
+    published = [(i, "IDX", code, day, close) for i, ((code, day), close) in enumerate(closes.items())]
+    held = [("IDX", day, code, quantity, 50.0) for day in (MON, TUE, WED)
+            for code, quantity in (("A", 30), ("B", 10), ("C", 5)) if code != "C" or day == WED]
+    held.append(("IDX", date(2024, 3, 9), "A", 30, 50.0))   # a Saturday: no price, no trading day
+    return spark.createDataFrame(held, HOLDINGS), spark.createDataFrame(published, CONSTITUENT_PRICES)
+
+
+def test_levels_follow_constituents_held_on_both_days(spark):
+    got = {r.anomesdia: (round(r.level, 9), r.n_matched) for r in index_levels(*traded(spark)).collect()}
+    assert got == {MON: (100.0, 0), TUE: (140.0, 2), WED: (80.0, 2)}
+    held, published = traded(spark)
+    dearer = published.withColumn("close_price", published.close_price * 8)
+    assert got == {r.anomesdia: (round(r.level, 9), r.n_matched) for r in index_levels(held, dearer).collect()}
+
+
+def test_risk_shares_add_up_to_the_whole(spark):
+    got = {r.ticker: r for r in index_risk_contributions(*traded(spark)).collect()}
+    assert set(got) == {"A", "B"} and got["A"].n_days == 2
+    assert abs(sum(r.risk_share for r in got.values()) - 1) < 1e-12
+    assert abs(sum(r.mean_contribution for r in got.values()) - (0.4 - 3 / 7) / 2) < 1e-12
+
+
+def test_repairs_take_neighbouring_quantities_and_prices(spark):
+    published = spark.createDataFrame([(1, "IDX", "A", MON, 1.0), (2, "IDX", "B", MON, 3.0)], CONSTITUENT_PRICES)
+    held = spark.createDataFrame(
+        [("IDX", MON, "A", 0, 25.0), ("IDX", MON, "B", 10, 75.0), ("IDX", TUE, "A", 10, 0.0),
+         ("IDX", TUE, "B", 0, float("nan")), ("IDX", TUE, "C", 0, None), ("IDX", WED, "A", 99, 100.0)], HOLDINGS)
+    once = repair_failed_values(held, published)
+    got = {(r.anomesdia, r.ticker): (r.n_acoes_teoricas, r.part_pct, r.repaired) for r in once.collect()}
+    assert got == {(MON, "A"): (10, 25.0, True), (MON, "B"): (10, 75.0, False), (TUE, "A"): (10, 25.0, True),
+                   (TUE, "B"): (10, 75.0, True), (TUE, "C"): (0, None, True), (WED, "A"): (99, 100.0, False)}
+    again = repair_failed_values(once.drop("repaired"), published).drop("repaired")
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.drop("repaired").collect()))
