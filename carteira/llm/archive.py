@@ -24,6 +24,8 @@ from carteira.llm.batches import keep, map_batches
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+#: Record bytes that one task reads back, about.
+READ_BYTES = 32 << 20
 #: Marks of a skippable frame and of a seek table, from the format.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, offset long, length long"
@@ -180,7 +182,9 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
 
     An index of a few records reads only their frames.
     """
-    frames = index.groupBy("bundle", "frame").agg(
+    # The index is small, but what it names may not be: its bytes decide the tasks.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    frames = index.repartition(1 + size // READ_BYTES, "bundle", "frame").groupBy("bundle", "frame").agg(
         F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
 
     def work(batches) -> Iterator[dict[str, list]]:
