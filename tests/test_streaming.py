@@ -7,9 +7,10 @@ from datetime import date, datetime
 from carteira.operators.ingest import ingest_records
 from carteira.operators.refine import refine_history
 from carteira.schemas import ARRIVAL_EVENTS, CONSTITUENT_ROWS, PORTFOLIO_PAGES
-from carteira.streaming.arrivals_stream import unique_arrivals_stream
+from carteira.streaming.arrivals_stream import first_arrivals, unique_arrivals_stream
 from carteira.streaming.ingest_stream import ingest_pages_stream
 from carteira.streaming.refine_stream import refine_on_arrival
+from carteira.streaming.runner import landed_stream
 from carteira.streaming.totals_stream import daily_totals_stream
 from carteira.workspace import new_work_dir
 from tests.helpers import rows_of
@@ -107,6 +108,28 @@ def test_each_arrival_once_with_dead_letters(spark):
     assert [r.event_seq for r in dead_rows] == [3]
 
 
+def test_an_arrival_counts_at_its_earliest_delivery_and_stays_seen(spark):
+    work = new_work_dir(spark, "redelivered")
+    landing = f"{work}/landing"
+    late, early = datetime(2024, 1, 1, 7), datetime(2024, 1, 1, 6)
+    run = lambda: sorted(map(tuple, unique_arrivals_stream(
+        spark, landing, f"{work}/out", f"{work}/dead", f"{work}/ckpt", max_files_per_trigger=1).collect()))
+    land(spark, [(1, late, note("raw/a")), (3, early, note("raw/a")), (2, early, note("raw/a"))], ARRIVAL_EVENTS, landing)
+    first = run()
+    assert [r[:2] for r in first] == [("s3://b/raw/a", 2)]
+    # Redelivered in two further micro-batches, one with an older time.
+    land(spark, [(4, late, note("raw/a"))], ARRIVAL_EVENTS, landing)
+    land(spark, [(5, datetime(2023, 1, 1), note("raw/a"))], ARRIVAL_EVENTS, landing)
+    assert run() == first
+
+
+def test_arrivals_are_remembered_without_python_per_arrival(spark):
+    landing = new_work_dir(spark, "arrivals-plan")
+    land(spark, [(1, datetime(2024, 1, 1), note("raw/a"))], ARRIVAL_EVENTS, landing)
+    seen = first_arrivals(landed_stream(spark, landing, ARRIVAL_EVENTS))
+    assert "InPandas" not in seen._jdf.queryExecution().toString()
+
+
 def test_runs_that_land_weeks_late_are_ingested(spark):
     import datetime as dt
 
