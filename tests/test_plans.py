@@ -49,3 +49,10 @@ def test_keep_first_is_an_aggregate_not_a_window(spark, tiny):
     from carteira.sources.tables import read_table
     plan = plan_text(ingest_records(read_table(spark, tiny, "portfolio_pages")))
     assert "row_number" not in plan and "partial_min(struct(page_number" in plan
+
+
+def test_repeated_rows_are_found_by_hash(spark, tiny):
+    # whole rows are grouped only where a hash repeats
+    plan = history.duplicate_raw_rows(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = ["".join(plan[i + 1:i + 3]) for i, line in enumerate(plan) if "Aggregate [source_file" in line]
+    assert below and all("Join LeftSemi" in lines for lines in below)
