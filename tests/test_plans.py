@@ -56,3 +56,10 @@ def test_repeated_rows_are_found_by_hash(spark, tiny):
     plan = history.duplicate_raw_rows(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     below = ["".join(plan[i + 1:i + 3]) for i, line in enumerate(plan) if "Aggregate [source_file" in line]
     assert below and all("Join LeftSemi" in lines for lines in below)
+
+
+def test_only_files_with_reruns_are_made_distinct(spark, tiny):
+    plan = history.rerun_differences(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = ["".join(plan[i + 1:i + 3]) for i, line in enumerate(plan)
+             if "Aggregate [" in line and "codigo" in line and "part_pct" in line]
+    assert below and all("Join LeftSemi" in lines for lines in below)
