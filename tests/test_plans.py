@@ -63,3 +63,10 @@ def test_only_files_with_reruns_are_made_distinct(spark, tiny):
     below = ["".join(plan[i + 1:i + 3]) for i, line in enumerate(plan)
              if "Aggregate [" in line and "codigo" in line and "part_pct" in line]
     assert below and all("Join LeftSemi" in lines for lines in below)
+
+
+def test_reconciliation_reads_page_bodies_once(spark, tiny):
+    # the records come from a checkpoint; what is left of the pages are run times
+    from carteira.plans import pricing
+    plan = pricing.index_weight_reconciliation(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert "from_json" not in plan and "body" not in plan
