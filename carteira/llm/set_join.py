@@ -154,8 +154,8 @@ def candidate_links(spark: SparkSession, sets: DataFrame, trees: int, least: int
         links.append(keep(spark, _near_sketches(small, least), "sketch-links"))
         if crowded.isEmpty():
             break
-        nodes = keep(spark, judge_nodes(entries.join(crowded, "path")), "judged-nodes")
-        large = keep(spark, entries.join(nodes, "path"), "large-node-sets")
+        large = keep(spark, entries.join(crowded, "path"), "large-node-sets")
+        large = large.join(keep(spark, judge_nodes(large), "judged-nodes"), "path")
         close = F.lit(True) if level == LEVELS else F.col("close")
         links.append(large.where(close).select(F.col("first").alias("src"), F.col("node").alias("dst")))
         # Each branch reads another value of the sketch, the same for a whole node.

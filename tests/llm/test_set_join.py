@@ -61,6 +61,24 @@ def test_large_nodes_and_groups_lose_no_link(spark, monkeypatch):
     assert joined(spark, rows) == sorted(plain_groups(rows, 3, 85), key=str)
 
 
+def test_sets_are_spread_over_trees_three_times_at_most(spark, monkeypatch):
+    """To count the sets of every node, for small nodes, and for large ones."""
+    monkeypatch.setattr(set_join, "NODE", 6)
+    docs = spark.createDataFrame([(i, f"one two three four {i % 40}") for i in range(40)], "doc_id long, text string")
+    sets = set_join.keep(spark, set_join.sketches(docs, 3, 7).withColumn("node", set_join.F.col("doc_id")), "sets")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    sets = sets.select("node", "paths", "sketch")
+    sketched = sets.select("node", "sketch").mapInArrow(counted, "node long, sketch binary")
+    set_join.candidate_links(spark, sets.drop("sketch").join(sketched, "node"), 7, 40).count()
+    assert 0 < read.value <= 3 * 40
+
+
 def test_empty_table(spark):
     assert joined(spark, []) == []
 
