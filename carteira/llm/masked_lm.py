@@ -9,10 +9,10 @@ all others are spelled in pieces of three bytes, rare pieces byte by byte.  So n
 two words share their tokens, and the vocabulary grows with the corpus.
 
 The network reads the vectors of the four tokens around a gap and walks down a
-binary tree to the missing token, frequent tokens being near the root.  Its
-examples are an even share of the positions of all texts, a number that grows
-with the corpus.  They are dealt to trainers, each of which trains a copy in
-numpy; Spark averages the copies, row by row, and the next round begins there.
+binary tree to the missing token, frequent tokens being near the root.  Every
+position of every text is an example of one round.  A round's examples are dealt
+to trainers, each of which trains a copy in numpy; Spark averages the copies, row
+by row, and the next round begins there.
 """
 
 from collections import Counter
@@ -34,8 +34,6 @@ EDGE = 256
 SIDE = 2
 WIDTH = 16
 ROUNDS = 3
-#: Of this many positions, one is an example of each round.
-STRIDE = 48
 STEP_EXAMPLES = 1024
 #: Steps that a trainer makes at least, by repeating its examples.
 LEAST_STEPS = 200
@@ -138,10 +136,11 @@ class Tree:
 
 def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``rows`` and the sums of their ``values``."""
-    order = np.argsort(rows.astype(np.int32))
-    rows = rows.take(order)
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    return rows[first], np.add.reduceat(values.take(order, axis=0), first)
+    found = np.flatnonzero(np.bincount(rows))
+    place = np.empty(found[-1] + 1, dtype=np.intp)
+    place[found] = np.arange(len(found))
+    place = place.take(rows)
+    return found, np.stack([np.bincount(place, column) for column in values.T], axis=1).astype(np.float32)
 
 
 @dataclass
@@ -195,14 +194,40 @@ class Network:
         return np.concatenate([rows for rows, _ in changes])
 
 
+#: Where the tokens of a window are, its own last.
+WINDOW = np.array([*range(-SIDE, 0), *range(1, SIDE + 1), 0])
+
+
+def padded(found: list[int]) -> np.ndarray:
+    return np.array([EDGE] * SIDE + found + [EDGE] * SIDE, dtype=np.int32)
+
+
 def windows(found: list[int], at: np.ndarray) -> np.ndarray:
     """The tokens ``at`` some places of a text with those around them, their own last."""
-    padded = np.array([EDGE] * SIDE + found + [EDGE] * SIDE, dtype=np.int32)
-    return padded.take(at[:, None] + np.array([*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1), SIDE]))
+    return padded(found).take(at[:, None] + SIDE + WINDOW)
+
+
+def round_parts(found: list[int]) -> list[np.ndarray]:
+    """A text's tokens in one part for each round, with the tokens around it.
+
+    These are complemented (``~token``): they are examples of other parts.
+    """
+    text = padded(found)
+    bounds = [len(found) * i // ROUNDS for i in range(ROUNDS + 1)]
+    parts = [~text[a:b + 2 * SIDE] for a, b in zip(bounds, bounds[1:])]
+    for part in parts:
+        part[SIDE:-SIDE] = ~part[SIDE:-SIDE]
+    # Beginnings and ends of texts come in every round.
+    return parts[len(found) % ROUNDS:] + parts[:len(found) % ROUNDS]
+
+
+def part_windows(parts: np.ndarray) -> np.ndarray:
+    """The windows of all examples in joined ``round_parts``."""
+    return np.where(parts < 0, ~parts, parts).take(np.flatnonzero(parts >= 0)[:, None] + WINDOW)
 
 
 def _examples(docs: DataFrame, known) -> DataFrame:
-    """(round, n, windows): training examples, many to a row."""
+    """(round, n, parts): every position of all texts as an example, many to a row."""
 
     def work(batches):
         waiting = [[] for _ in range(ROUNDS)]
@@ -210,24 +235,19 @@ def _examples(docs: DataFrame, known) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 _, found = tokens(text, known.value)
-                # An even share of positions, which repeated patterns of a text do not meet.
-                mixed = (np.arange(len(found), dtype=np.uint64) + np.uint64(len(found))) * np.uint64(0x9E3779B97F4A7C15)
-                part = (mixed >> np.uint64(32)) % np.uint64(STRIDE)
-                at = np.flatnonzero(part < ROUNDS)
-                if not len(at):
-                    continue
-                rows = windows(found, at)
-                for i in range(ROUNDS):
-                    waiting[i].append(rows[part[at] == i])
-                    sizes[i] += len(waiting[i][-1])
+                for i, part in enumerate(round_parts(found)):
+                    if len(part) == 2 * SIDE:
+                        continue
+                    waiting[i].append(part)
+                    sizes[i] += len(part) - 2 * SIDE
                     if sizes[i] >= STEP_EXAMPLES:
-                        yield {"round": [i], "n": [sizes[i]], "windows": [np.concatenate(waiting[i]).tobytes()]}
+                        yield {"round": [i], "n": [sizes[i]], "parts": [np.concatenate(waiting[i]).tobytes()]}
                         waiting[i], sizes[i] = [], 0
         left = [i for i in range(ROUNDS) if sizes[i]]
         yield {"round": left, "n": [sizes[i] for i in left],
-               "windows": [np.concatenate(waiting[i]).tobytes() for i in left]}
+               "parts": [np.concatenate(waiting[i]).tobytes() for i in left]}
 
-    return map_batches(docs.select(F.col("text").cast("string")), "round int, n long, windows binary", work)
+    return map_batches(docs.select(F.col("text").cast("string")), "round int, n long, parts binary", work)
 
 
 def train_copy(network: Network, examples: np.ndarray, rate: float = 0.1, seed: int = 0) -> np.ndarray:
@@ -274,17 +294,16 @@ def train(docs: DataFrame, seed: int = 0) -> MaskedModel:
         start = spark.sparkContext.broadcast(network)
 
         def work(batches):
-            blocks = [np.frombuffer(b, dtype=np.int32).reshape(-1, 2 * SIDE + 1)
-                      for batch in batches for b in batch["windows"]]
-            if not blocks:
+            parts = [np.frombuffer(p, dtype=np.int32) for batch in batches for p in batch["parts"]]
+            if not parts:
                 return
             copy = Network(start.value.tree, start.value.weights.copy())
-            touched = train_copy(copy, np.concatenate(blocks), seed=seed)
+            touched = train_copy(copy, part_windows(np.concatenate(parts)), seed=seed)
             rows = np.flatnonzero(touched)
             yield {"row": rows, "steps": touched[rows]} | {
                 c: copy.weights[rows, i] for i, c in enumerate(columns)}
 
-        dealt = examples.where(F.col("round") == number).select("windows").repartition(1 + n // TRAINER_EXAMPLES)
+        dealt = examples.where(F.col("round") == number).select("parts").repartition(1 + n // TRAINER_EXAMPLES)
         trained = map_batches(dealt, ", ".join(["row int", "steps float", *(f"{c} float" for c in columns)]), work)
         # A row's mean over the trainers, by how many steps each spent on it.
         table = trained.groupBy("row").agg(

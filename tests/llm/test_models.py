@@ -84,6 +84,19 @@ def test_every_word_is_a_token_or_spelled_apart(spark):
     assert spelled.decode().split() == rare and len(counts) == masked_lm.EDGE + 1 + len(known)
 
 
+def test_every_position_is_an_example_once(spark):
+    rows = [(t,) for t in texts(NORTH + SOUTH, 60, 8)] + [("one",), ("one two",), (" ".join(SOUTH) * 900,), (None,), ("",)]
+    docs = spark.createDataFrame(rows, "text string")
+    known, _ = masked_lm.vocabulary(masked_lm.count_words(docs))
+    examples = masked_lm._examples(docs, spark.sparkContext.broadcast(known)).collect()
+    got = [masked_lm.part_windows(np.frombuffer(r.parts, dtype=np.int32)) for r in examples]
+    assert [len(g) for g in got] == [r.n for r in examples]
+    found = [masked_lm.tokens(text, known)[1] for text, in rows]
+    expected = [masked_lm.windows(f, np.arange(len(f))) for f in found]
+    assert sorted(map(tuple, np.concatenate(got).tolist())) == sorted(map(tuple, np.concatenate(expected).tolist()))
+    assert {r.round for r in examples} == set(range(masked_lm.ROUNDS))
+
+
 def test_probabilities_equal_a_plain_walk_and_add_up():
     random = np.random.default_rng(0)
     network = masked_lm.Network.of(random.integers(1, 500, 40).astype(float))
