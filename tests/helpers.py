@@ -1,6 +1,7 @@
 """Comparison helpers: rows as sorted, normalised tuples."""
 
 import math
+import uuid
 
 import duckdb
 
@@ -30,3 +31,14 @@ def sql_rows(tables_dir, sql):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def tasks_of(spark, run):
+    """How many tasks Spark planned while ``run`` was called."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, group)
+    run()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    return sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
